@@ -200,3 +200,18 @@ def start_sessions(
     )
     writer = sessions.writeStream.outputMode("update").foreachBatch(update_log_writer(log_root))
     return _start(writer, checkpoint, available_now).start()
+
+
+# Reference SQL (DuckDB dialect, one view per feed table): what the streaming results
+# equal once every delivery has been processed.
+WINDOW_COUNTS_SQL = """
+SELECT client, campaign_id, event_time - (((event_time % 300000000) + 300000000) % 300000000) AS window_start,
+       count(*) AS impressions
+FROM impression WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+SPEND_TOTALS_SQL = """
+SELECT client, campaign_id, count(*) AS impressions,
+       CAST(sum(coalesce(dbm_billable_cost_usd, 0)) AS BIGINT) AS billable_cost_usd
+FROM impression GROUP BY ALL
+"""
