@@ -16,6 +16,13 @@ RECOMMENDED_CONF = {
     # The enriched row has 119 columns; whole-stage codegen stops at 100 by default.
     "spark.sql.codegen.maxFields": "200",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Inferring constraints over 100+ columns and a dozen joins costs seconds of planning
+    # per query and adds nothing here: lookups drop null keys explicitly.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The fused code of the enrichment (eleven joins over 119 columns) is larger than
+    # the JVM's default limit for just-in-time compilation; let it be compiled.
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

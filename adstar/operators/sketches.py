@@ -95,6 +95,7 @@ def estimated_jaccard(a: str, b: str, k: int):
     estimates the Jaccard index with standard error at most 0.5/sqrt(k).
     """
     union_k = F.slice(F.array_sort(F.array_union(F.col(a), F.col(b))), 1, k)
-    cutoff = F.element_at(union_k, -1)
-    both = F.size(F.filter(F.array_intersect(F.col(a), F.col(b)), lambda h: h <= cutoff))
+    # Hashes in both summaries that are also among the k smallest of the union; set
+    # operations keep this linear in k.
+    both = F.size(F.array_intersect(F.array_intersect(F.col(a), F.col(b)), union_k))
     return both / F.size(union_k).cast("double")
