@@ -50,11 +50,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={v:06d}")
 
-    def commit(self, state: DataFrame, note: str) -> int:
+    def commit(self, state: DataFrame, note: str | list[str]) -> int:
+        """Write ``state`` as the next version, then log it with one note per applied item."""
+        notes = [note] if isinstance(note, str) else list(note)
         v = (self.latest_version() or 0) + 1
         state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/version={v:06d}")
         (
-            self.spark.createDataFrame([(v, note)], "version int, note string")
+            self.spark.createDataFrame([(v, n) for n in notes], "version int, note string")
             .withColumn("committed_at", F.current_timestamp())
             .coalesce(1)
             .write.mode("append")

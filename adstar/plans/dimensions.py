@@ -40,12 +40,20 @@ def _replay(
     table: VersionedTable,
     source: DataFrame,
     merge: Callable[[DataFrame, DataFrame, str], DataFrame],
+    rebuild: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Merge each not-yet-applied delivery date of ``source`` into ``table``, oldest first."""
+    """Bring ``table`` up to date with every delivery date of ``source``, oldest first.
+
+    An empty table is first loaded in one pass by ``rebuild`` from all dates but the
+    newest; each remaining date is then merged on its own, as daily deliveries are.
+    """
     done = table.applied()
-    for day in delivery_dates(source):
-        if day in done:
-            continue
+    days = [d for d in delivery_dates(source) if d not in done]
+    if rebuild is not None and table.latest_version() is None and len(days) > 1:
+        history = days[:-1]
+        table.commit(rebuild(source.filter(F.col("file_date").isin(history))), history)
+        days = days[-1:]
+    for day in days:
         table.commit(merge(table.current(), source.filter(F.col("file_date") == day), day), day)
 
 
@@ -139,7 +147,7 @@ def campaign_history_scd2(spark: SparkSession, source: str | Tables, output_root
     """Versioned campaign dimension with validity ranges, merged day by day from the snapshots."""
     campaigns = catalog(spark, source).lookup("campaigns")
     table = VersionedTable(spark, output_root or run_folder(spark, "campaign_history"), CAMPAIGN_HISTORY_SCHEMA)
-    _replay(table, campaigns, merge_campaign_day)
+    _replay(table, campaigns, merge_campaign_day, rebuild_campaign_history)
     return table.current()
 
 
@@ -153,6 +161,16 @@ PLACEMENT_DIMENSION_SCHEMA = StructType(
 )
 
 
+def rebuild_placement_dimension(placements: DataFrame) -> DataFrame:
+    """The dimension from all snapshots in one pass: each key's rows of its latest listing."""
+    listed = placements.filter(F.col("placement_id").isNotNull())
+    seen = listed.groupBy("client", "placement_id").agg(
+        F.min("file_date").alias("first_seen"), F.max("file_date").alias("last_seen")
+    )
+    rows = listed.join(seen, ["client", "placement_id"]).filter(F.col("file_date") == F.col("last_seen"))
+    return rows.select(*PLACEMENT_DIMENSION_SCHEMA.fieldNames()).distinct()
+
+
 def merge_placement_day(dimension: DataFrame, day_rows: DataFrame, file_date: str) -> DataFrame:
     """Upsert one day's placement snapshots: a key takes the rows of its newest listing.
 
@@ -188,7 +206,7 @@ def placement_dimension_upsert(spark: SparkSession, source: str | Tables, output
     """Current placement dimension with first and last day seen, upserted day by day."""
     placements = catalog(spark, source).lookup("placements")
     table = VersionedTable(spark, output_root or run_folder(spark, "placement_dimension"), PLACEMENT_DIMENSION_SCHEMA)
-    _replay(table, placements, merge_placement_day)
+    _replay(table, placements, merge_placement_day, rebuild_placement_dimension)
     return table.current().select(*PLACEMENT_DIMENSION_SCHEMA.fieldNames())
 
 
@@ -209,11 +227,11 @@ CONTRIBUTION_DDL = "client string, event_date date, campaign_id bigint, impressi
 def merge_event_date_delivery(
     spark: SparkSession, summary: DataFrame, day_rows: DataFrame, contributions_root: str
 ) -> DataFrame:
-    """Fold one delivery day into the event-date summary, recomputing only the dates it touches.
+    """Fold one or more deliveries into the event-date summary, recomputing only the dates they touch.
 
-    The delivery's own counts replace its partition of the contributions table, so a
+    Each delivery's own counts replace its partition of the contributions table, so a
     repeated merge replaces rather than adds; then only the (client, event_date) groups
-    the delivery touches are recomputed from all contributions.
+    the deliveries touch are recomputed from all contributions.
     """
     contrib = day_rows.groupBy("client", "file_date", utc_date("event_time").alias("event_date"), "campaign_id").agg(
         F.count(F.lit(1)).alias("impressions")
@@ -240,9 +258,14 @@ def event_date_restatement(spark: SparkSession, source: str | Tables, output_roo
     root = output_root or run_folder(spark, "event_date_restatement")
     table = VersionedTable(spark, f"{root}/summary", EVENT_DATE_SUMMARY_SCHEMA)
     done = table.applied()
-    for day in delivery_dates(impression):
-        if day in done:
-            continue
+    days = [d for d in delivery_dates(impression) if d not in done]
+    if table.latest_version() is None and len(days) > 1:
+        # Initial load: every delivery but the newest in one pass, then merge the newest.
+        history = days[:-1]
+        rows = impression.filter(F.col("file_date").isin(history))
+        table.commit(merge_event_date_delivery(spark, table.current(), rows, f"{root}/contributions"), history)
+        days = days[-1:]
+    for day in days:
         rows = impression.filter(F.col("file_date") == day)
         table.commit(merge_event_date_delivery(spark, table.current(), rows, f"{root}/contributions"), day)
     return table.current()
@@ -297,6 +320,28 @@ def merge_user_delivery(state: DataFrame, day_rows: DataFrame, file_date: str) -
     )
 
 
+def rebuild_user_activity(impression: DataFrame) -> DataFrame:
+    """The per-user state from many deliveries in one pass (one row per delivery first)."""
+    per_delivery = (
+        impression.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("client", "user_id", "file_date")
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.collect_set(utc_date("event_time")).alias("dates"),
+            F.collect_set("campaign_id").alias("campaigns"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )
+    return per_delivery.groupBy("client", "user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+        F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"),
+        F.map_from_entries(F.collect_list(F.struct("file_date", "rows"))).alias("per_delivery"),
+    )
+
+
 def user_activity_view(state: DataFrame) -> DataFrame:
     return state.select(
         "client",
@@ -313,7 +358,7 @@ def user_activity_upsert(spark: SparkSession, source: str | Tables, output_root:
     """Per-user first and last event, active days, impressions and campaigns, merged per delivery."""
     impression = catalog(spark, source).impression
     table = VersionedTable(spark, output_root or run_folder(spark, "user_activity"), USER_ACTIVITY_STATE_SCHEMA)
-    _replay(table, impression, merge_user_delivery)
+    _replay(table, impression, merge_user_delivery, rebuild_user_activity)
     return user_activity_view(table.current())
 
 
