@@ -44,12 +44,17 @@ def seconds_to_date(seconds: Column) -> Column:
 def seconds_to_hms(seconds: Column) -> Column:
     """UTC time of day of epoch seconds as ``HH:mm:ss``."""
     sod = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    return F.when(seconds.isNotNull(), F.format_string(
-        "%02d:%02d:%02d",
-        F.call_function("div", sod, F.lit(3600)),
-        F.call_function("div", sod % 3600, F.lit(60)),
-        sod % 60,
-    ))
+
+    def two_digits(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        two_digits(F.call_function("div", sod, F.lit(3600))),
+        F.lit(":"),
+        two_digits(F.call_function("div", sod % 3600, F.lit(60))),
+        F.lit(":"),
+        two_digits(sod % 60),
+    )
 
 
 def event_date_part(event_time: str | Column) -> Column:

@@ -90,10 +90,16 @@ def with_match_counts(
 
     Each lookup is reduced to distinct keys with counts before the join, so the fact
     table keeps its row count. Key summaries are broadcast when their measured size
-    allows.
+    allows; the size is bounded by the un-grouped (delivery, key) rows, which are
+    measured without a shuffle.
     """
     counts = {s.table: _key_counts(tables.lookup(s.table), s) for s in specs}
-    sizes = measure(counts)
+    sizes = measure(
+        {
+            s.table: tables.lookup(s.table).select("client", "file_date", s.lookup_key[0]().alias("__k"), F.lit(0).alias("__n"))
+            for s in specs
+        }
+    )
     out = fact.select("*", *[s.fact_key[0]().alias(f"__fk_{s.table}") for s in specs])
     for s in specs:
         side = counts[s.table].select(
