@@ -31,6 +31,7 @@ from adstar.operators.lookup import (
     Lookup,
     star_join,
 )
+from adstar.sources.csv import csv_delivery_tables
 from adstar.sources.sinks import (
     committed_deliveries,
     overwrite_deliveries,
@@ -140,6 +141,25 @@ def daily_impression_enrichment(
     return read_enriched_day(spark, leaf).select(*schemas.ENRICHMENT_VIEW_COLUMNS)
 
 
+def csv_daily_enrichment(
+    spark: SparkSession,
+    csv_root: str,
+    client: str,
+    file_date: str,
+    output_root: str,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The daily enrichment reading all twelve inputs from headed-CSV delivery folders.
+
+    This is the feed's own delivery format: ``<csv_root>/<table>/client=<c>/file_date=<d>/``.
+    A missing folder fails before anything is written; an empty delivery still
+    replaces the day. Returns the compact view of the written partition.
+    """
+    tables = csv_delivery_tables(spark, csv_root, client, file_date, options)
+    leaf = run_daily_enrichment(spark, tables, output_root, client, file_date, require_delivery=False)
+    return read_enriched_day(spark, leaf).select(*schemas.ENRICHMENT_VIEW_COLUMNS)
+
+
 def country_aware_enrichment(
     spark: SparkSession,
     source: str | Tables,

@@ -317,8 +317,9 @@ def fact_hierarchy_mismatch(spark: SparkSession, source: str | Tables) -> DataFr
             .groupBy(F.col("client").alias("__c"), F.col("file_date").alias("__d"), F.col(key).alias("__k"))
             .agg(F.collect_set(attr).alias(f"__set_{check}"), F.count(F.lit(1)).alias(f"__n_{check}"))
         )
+        # No hint: adaptive execution broadcasts the summary once its measured size allows.
         fact = fact.join(
-            F.broadcast(allowed) if lookup != "ads" else allowed,
+            allowed,
             (fact[key] == F.col("__k")) & (fact["client"] == F.col("__c")) & (fact["file_date"] == F.col("__d")),
             "left",
         ).drop("__c", "__d", "__k")

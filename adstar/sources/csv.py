@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstar import schemas
 from adstar.sources.paths import delivery_path
+from adstar.sources.tables import Tables
 
 # Options under which the feed's CSV writer and reader agree on every value:
 # white space is kept as data, and null is written as a marker that cannot be
@@ -70,3 +72,25 @@ def write_csv_deliveries(
         writer = writer.option(key, value)
     writer.csv(target)
     return target
+
+
+def csv_delivery_tables(
+    spark: SparkSession,
+    root: str,
+    client: str,
+    file_date: str,
+    options: Mapping[str, str] | None = None,
+) -> Tables:
+    """The twelve tables of one client-day from their CSV delivery folders, as a ``Tables`` catalog.
+
+    Each table gets its delivery as literal client and file_date columns, so the jobs
+    written for stacked tables run on it unchanged. A missing folder fails here, before
+    any job writes output.
+    """
+    frames = {
+        table: read_csv_delivery(spark, root, table, client, file_date, options).withColumns(
+            {"client": F.lit(client), "file_date": F.lit(file_date)}
+        )
+        for table in schemas.ALL_TABLES
+    }
+    return Tables(spark, frames=frames)
