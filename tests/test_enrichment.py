@@ -1,22 +1,18 @@
+import pytest
+
 from adstar.plans import enrichment as E
 from tests.oracle import assert_matches_sql
 
-
-def test_daily_enrichment_matches_sql(spark, sf001):
-    df = E.daily_impression_enrichment(spark, sf001)
-    assert_matches_sql(df, E.DAILY_ENRICHMENT_SQL, sf001)
-
-
-def test_backfill_matches_sql(spark, sf001):
-    df = E.impression_backfill(spark, sf001)
-    assert_matches_sql(df, E.BACKFILL_ENRICHMENT_SQL, sf001)
-
-
-def test_country_aware_matches_sql(spark, sf001):
-    df = E.country_aware_enrichment(spark, sf001)
-    assert_matches_sql(df, E.COUNTRY_AWARE_ENRICHMENT_SQL, sf001)
+CASES = [
+    (E.daily_impression_enrichment, E.DAILY_ENRICHMENT_SQL),
+    (E.impression_backfill, E.BACKFILL_ENRICHMENT_SQL),
+    (E.country_aware_enrichment, E.COUNTRY_AWARE_ENRICHMENT_SQL),
+    (E.enrichment_latest_labels, E.LATEST_LABELS_SQL),
+]
 
 
-def test_latest_labels_matches_sql(spark, sf001):
-    df = E.enrichment_latest_labels(spark, sf001)
-    assert_matches_sql(df, E.LATEST_LABELS_SQL, sf001)
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_enrichment_matches_sql(spark, request, folder, query, sql):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(query(spark, path), sql, path)
