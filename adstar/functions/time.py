@@ -6,6 +6,8 @@ whatever the session time zone is, and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,14 +59,30 @@ def seconds_to_hms(seconds: Column) -> Column:
     )
 
 
-def event_date_part(event_time: str | Column) -> Column:
-    """``yyyy-MM-dd`` of the event's truncated second, in UTC."""
-    return seconds_to_date(truncated_seconds(event_time)).cast("string")
+def local_wall_clock(seconds: Column, timezone: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of epoch seconds in ``timezone``.
+
+    Works on TIMESTAMP_NTZ values, so the session time zone never enters; daylight-saving
+    transitions follow the zone's rules.
+    """
+    utc = F.timestamp_add("SECOND", seconds, F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(timezone), utc).cast("string")
+
+
+def event_date_part(event_time: str | Column, timezone: str = "UTC") -> Column:
+    """``yyyy-MM-dd`` of the event's truncated second (UTC unless ``timezone`` is given)."""
+    seconds = truncated_seconds(event_time)
+    if timezone == "UTC":
+        return seconds_to_date(seconds).cast("string")
+    return F.substring(local_wall_clock(seconds, timezone), 1, 10)
 
 
-def event_time_part(event_time: str | Column) -> Column:
-    """``HH:mm:ss`` of the event's truncated second, in UTC."""
-    return seconds_to_hms(truncated_seconds(event_time))
+def event_time_part(event_time: str | Column, timezone: str = "UTC") -> Column:
+    """``HH:mm:ss`` of the event's truncated second (UTC unless ``timezone`` is given)."""
+    seconds = truncated_seconds(event_time)
+    if timezone == "UTC":
+        return seconds_to_hms(seconds)
+    return F.substring(local_wall_clock(seconds, timezone), 12, 8)
 
 
 def millisecond_part(event_time: str | Column) -> Column:

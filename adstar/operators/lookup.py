@@ -193,21 +193,25 @@ def star_join(
     lookups: Mapping[str, DataFrame],
     specs: Sequence[Lookup] = DAILY_LOOKUPS,
     scope: str = SAME_DELIVERY,
-    broadcast: str | bool = "auto",
+    broadcast: str | bool | Mapping[str, str | bool] = "auto",
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join ``fact`` to every lookup in ``specs`` and append their labels.
 
     ``lookups`` maps a table name to its stacked DataFrame (all deliveries, or the
     single snapshot when ``scope`` is ``SINGLE_SNAPSHOT``). ``broadcast`` is ``True``
-    (always), ``False`` (never) or ``"auto"`` (by measured size).
+    (always), ``False`` (never), ``"auto"`` (by measured size), or a mapping from
+    lookup name to one of those (unlisted lookups are "auto").
     """
     prepared = {_tag(s): prepare_lookup(lookups[s.table], s, scope) for s in specs}
-    if broadcast == "auto":
-        sizes = measure(prepared)
-        use_broadcast = {name: sizes[name][1] <= max_broadcast_bytes for name in prepared}
-    else:
-        use_broadcast = {name: bool(broadcast) for name in prepared}
+    choice = broadcast if isinstance(broadcast, Mapping) else {name: broadcast for name in prepared}
+    choice = {name: choice.get(name, "auto") for name in prepared}
+    auto = {name: df for name, df in prepared.items() if choice[name] == "auto"}
+    sizes = measure(auto) if auto else {}
+    use_broadcast = {
+        name: (sizes[name][1] <= max_broadcast_bytes) if choice[name] == "auto" else bool(choice[name])
+        for name in prepared
+    }
 
     # All fact-side keys are added in one projection so the plan is analysed once, not
     # once per lookup.

@@ -45,13 +45,13 @@ class MissingDeliveryError(RuntimeError):
     """The impression delivery of a requested client-day does not exist."""
 
 
-def add_time_parts(df: DataFrame) -> DataFrame:
-    """Append event_time_part, millisecond_part and event_date_part (UTC)."""
+def add_time_parts(df: DataFrame, timezone: str = "UTC") -> DataFrame:
+    """Append event_time_part, millisecond_part and event_date_part (UTC by default)."""
     return df.withColumns(
         {
-            "event_time_part": event_time_part("event_time"),
+            "event_time_part": event_time_part("event_time", timezone),
             "millisecond_part": millisecond_part("event_time"),
-            "event_date_part": event_date_part("event_time"),
+            "event_date_part": event_date_part("event_time", timezone),
         }
     )
 
@@ -61,13 +61,14 @@ def enrich(
     lookups: dict[str, DataFrame],
     specs: Sequence[Lookup] = DAILY_LOOKUPS,
     scope: str = SAME_DELIVERY,
-    broadcast: str | bool = "auto",
+    broadcast: str | bool | dict[str, str | bool] = "auto",
+    timezone: str = "UTC",
 ) -> DataFrame:
     """Impressions with all labels and time parts, in the 119-column order.
 
     client and file_date follow when the scope keeps several deliveries apart.
     """
-    joined = add_time_parts(star_join(impression, lookups, specs, scope=scope, broadcast=broadcast))
+    joined = add_time_parts(star_join(impression, lookups, specs, scope=scope, broadcast=broadcast), timezone)
     cols = list(schemas.ENRICHED_COLUMNS)
     if scope != SINGLE_SNAPSHOT:
         cols += list(schemas.DELIVERY_COLUMNS)
@@ -95,20 +96,23 @@ def run_daily_enrichment(
     client: str,
     file_date: str,
     specs: Sequence[Lookup] = DAILY_LOOKUPS,
-    broadcast: str | bool = "auto",
+    broadcast: str | bool | dict[str, str | bool] = "auto",
     require_delivery: bool = True,
+    timezone: str = "UTC",
 ) -> str:
     """Enrich one client-day and replace its output partition; returns the partition path.
 
     Fails before anything is written when the impression delivery is absent. Other days
     and clients in ``output_root`` are left as they are; an empty result still replaces
-    the day, so a rerun always leaves the same partition.
+    the day, so a rerun always leaves the same partition. ``broadcast`` is "auto" (by
+    measured size), True, False, or a per-lookup mapping of those; ``timezone`` sets
+    the zone of the date and time parts.
     """
     tables = catalog(spark, source)
     fact, lookups = _delivery_tables(tables, client, file_date)
     if require_delivery and not fact.select("client").limit(1).collect():
         raise MissingDeliveryError(f"no impression delivery for client={client} file_date={file_date}")
-    enriched = enrich(fact, lookups, specs, scope=SINGLE_SNAPSHOT, broadcast=broadcast)
+    enriched = enrich(fact, lookups, specs, scope=SINGLE_SNAPSHOT, broadcast=broadcast, timezone=timezone)
     return overwrite_delivery(enriched, output_root, client, file_date)
 
 

@@ -228,3 +228,28 @@ def test_backfill_restart_rewrites_only_uncommitted_days(spark, sf0001, workdir)
     total = E.read_enriched(spark, out).count()
     expected = E.enrich(tables.impression, {t: tables.lookup(t) for t in schemas.LOOKUP_TABLES}).count()
     assert total == expected
+
+
+def test_time_parts_in_another_zone(spark):
+    df = spark.createDataFrame([(1500000000000000,), (None,)], "event_time long")
+    rows = df.select(
+        event_date_part("event_time", "America/Chicago").alias("d"), event_time_part("event_time", "America/Chicago").alias("t")
+    ).collect()
+    assert (rows[0]["d"], rows[0]["t"]) == ("2017-07-13", "21:40:00")
+    assert (rows[1]["d"], rows[1]["t"]) == (None, None)
+
+
+def test_per_lookup_broadcast_switch(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    client, file_date = E.latest_delivery(tables.impression)
+    fact, lookups = E._delivery_tables(tables, client, file_date)
+    out = star_join(fact, lookups, DAILY_LOOKUPS, scope=SINGLE_SNAPSHOT, broadcast={"cities": False})
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 10
+    assert plan.count("SortMergeJoin") == 1
