@@ -346,17 +346,17 @@ def _lookup_joins_sql(scope_cond: str, states_cond: str | None = None, latest: b
 
 
 _SAME_DELIVERY_SQL = "{a}.client = f.client AND {a}.file_date = f.file_date"
-_NEWEST_DELIVERY_SQL = "(SELECT client, file_date FROM impression ORDER BY file_date DESC, client LIMIT 1)"
+NEWEST_DELIVERY_SQL = "(SELECT client, file_date FROM impression ORDER BY file_date DESC, client LIMIT 1)"
 
 DAILY_ENRICHMENT_SQL = f"""
 SELECT {_VIEW_SELECT_SQL}
-FROM (SELECT i.* FROM impression i JOIN {_NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
+FROM (SELECT i.* FROM impression i JOIN {NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
 {_lookup_joins_sql(_SAME_DELIVERY_SQL)}
 """
 
 COUNTRY_AWARE_ENRICHMENT_SQL = f"""
 SELECT f.country_code, {_VIEW_SELECT_SQL}
-FROM (SELECT i.* FROM impression i JOIN {_NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
+FROM (SELECT i.* FROM impression i JOIN {NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
 {_lookup_joins_sql(_SAME_DELIVERY_SQL, "sr.cc = f.country_code AND sr.sub = f.state_region")}
 """
 
