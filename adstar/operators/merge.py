@@ -43,6 +43,34 @@ class VersionedTable:
         log = self._log()
         return set() if log is None else {r["note"] for r in log.select("note").distinct().collect()}
 
+    def latest_before(self, limit: int) -> int | None:
+        """The newest committed version numbered below ``limit``."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.filter(F.col("version") < limit).agg(F.max("version").alias("v")).first()["v"]
+
+    def read(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={version:06d}")
+
+    def commit_at(self, state: DataFrame, version: int, note: str) -> None:
+        """Write ``state`` as the given version, replacing an earlier attempt at it."""
+        state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/version={version:06d}")
+        self._append_log([(version, note)])
+        self._latest = max(version, self._latest or 0)
+        self._loaded = True
+
+    def _append_log(self, rows: list[tuple[int, str]]) -> None:
+        (
+            self.spark.createDataFrame(rows, "version int, note string")
+            .withColumn("committed_at", F.current_timestamp())
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(f"{self.root}/_log")
+        )
+
     def current(self) -> DataFrame:
         """The current state; an empty table before the first commit."""
         v = self.latest_version()
@@ -55,13 +83,7 @@ class VersionedTable:
         notes = [note] if isinstance(note, str) else list(note)
         v = (self.latest_version() or 0) + 1
         state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/version={v:06d}")
-        (
-            self.spark.createDataFrame([(v, n) for n in notes], "version int, note string")
-            .withColumn("committed_at", F.current_timestamp())
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(f"{self.root}/_log")
-        )
+        self._append_log([(v, n) for n in notes])
         self._latest = v
         self._loaded = True
         return v

@@ -22,7 +22,7 @@ from adstar.functions.time import MICROS_PER_HOUR, floor_div
 THIRTY_MINUTES = 1_800_000_000
 
 
-def sessionize(
+def local_sessions(
     events: DataFrame,
     keys: Sequence[str],
     time_col: str,
@@ -30,10 +30,10 @@ def sessionize(
     gap: int = THIRTY_MINUTES,
     bucket: int = MICROS_PER_HOUR,
 ) -> DataFrame:
-    """Sessions of ``events`` per ``keys``: start, end, row count and distinct non-null items.
+    """Sessions inside each (keys, time bucket): start, end, row count and item set.
 
-    ``events`` must have no null ``time_col``. ``bucket`` only bounds the work per task;
-    it does not change the result.
+    Consecutive pieces of one session that crosses a bucket boundary are returned
+    separately; ``stitch`` joins them.
     """
     keys = list(keys)
     ev = events.select(*keys, F.col(time_col).alias("__t"), F.col(item_col).alias("__item")).withColumn(
@@ -43,19 +43,52 @@ def sessionize(
     starts = F.col("__t") - F.lag("__t").over(in_bucket)
     ev = ev.withColumn("__new", F.when(starts.isNull() | (starts > gap), 1).otherwise(0))
     ev = ev.withColumn("__local", F.sum("__new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    local = ev.groupBy(*keys, "__b", "__local").agg(
-        F.min("__t").alias("__start"),
-        F.max("__t").alias("__end"),
-        F.count(F.lit(1)).alias("__n"),
-        F.collect_set("__item").alias("__items"),
-    )
-    along = Window.partitionBy(*keys).orderBy("__start")
-    boundary = F.col("__start") - F.lag("__end").over(along)
-    local = local.withColumn("__new", F.when(boundary.isNull() | (boundary > gap), 1).otherwise(0))
-    local = local.withColumn("__sid", F.sum("__new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    return local.groupBy(*keys, "__sid").agg(
-        F.min("__start").alias("session_start"),
-        F.max("__end").alias("session_end"),
-        F.sum("__n").alias("impressions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("__items")))).cast("long").alias("campaigns"),
+    return ev.groupBy(*keys, "__b", "__local").agg(
+        F.min("__t").alias("start"),
+        F.max("__t").alias("end"),
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set("__item").alias("items"),
+    ).drop("__b", "__local")
+
+
+def stitch(pieces: DataFrame, keys: Sequence[str], gap: int = THIRTY_MINUTES) -> DataFrame:
+    """Merge (start, end, rows, items) pieces per key whose gaps are at most ``gap``.
+
+    Pieces may overlap (a late event inside a known session); a piece starts a new
+    session only when it begins more than ``gap`` after every earlier piece has ended.
+    Runs over pieces, not events, so even a very active key has few rows here.
+    """
+    keys = list(keys)
+    along = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("__new", F.when(reach.isNull() | (F.col("start") - reach > gap), 1).otherwise(0))
+    pieces = pieces.withColumn("__sid", F.sum("__new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    return pieces.groupBy(*keys, "__sid").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("rows").alias("rows"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     ).drop("__sid")
+
+
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    item_col: str,
+    gap: int = THIRTY_MINUTES,
+    bucket: int = MICROS_PER_HOUR,
+) -> DataFrame:
+    """Sessions of ``events`` per ``keys``: start, end, row count and distinct non-null items.
+
+    ``events`` must have no null ``time_col``. ``bucket`` only bounds the work per task;
+    it does not change the result.
+    """
+    pieces = local_sessions(events, keys, time_col, item_col, gap, bucket)
+    return stitch(pieces, keys, gap).select(
+        *keys,
+        F.col("start").alias("session_start"),
+        F.col("end").alias("session_end"),
+        F.col("rows").alias("impressions"),
+        F.size("items").cast("long").alias("campaigns"),
+    )

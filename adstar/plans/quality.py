@@ -19,7 +19,7 @@ from adstar.functions.keys import os_match_key, state_match_part
 from adstar.functions.text import normalized_country
 from adstar.functions.time import utc_date
 from adstar.operators.lines import line_columns, line_hash
-from adstar.operators.lookup import DAILY_LOOKUPS, SAME_DELIVERY, Lookup, measure, DEFAULT_MAX_BROADCAST_BYTES
+from adstar.operators.lookup import DAILY_LOOKUPS, DEFAULT_MAX_BROADCAST_BYTES, Lookup, measure
 from adstar.sources.sinks import overwrite_deliveries
 from adstar.sources.tables import Tables, catalog
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from adstar import schemas
 from adstar.operators.lines import line_hash
 from adstar.operators.lookup import DAILY_LOOKUPS, SAME_DELIVERY, star_join
-from adstar.operators.sessions import THIRTY_MINUTES
+from adstar.operators.merge import VersionedTable
+from adstar.operators.sessions import THIRTY_MINUTES, local_sessions, stitch
 from adstar.plans.enrichment import add_time_parts
 from adstar.sources.tables import Tables
 from adstar.streaming.sinks import update_log_writer
@@ -126,82 +124,71 @@ def start_late_drop_counts(
     return _start(writer, checkpoint, available_now).start(output)
 
 
-SESSION_OUTPUT_SCHEMA = (
-    "client string, user_id string, session_start bigint, session_end bigint, impressions bigint, campaigns bigint"
-)
-SESSION_STATE_SCHEMA = (
-    "starts array<bigint>, ends array<bigint>, counts array<bigint>, campaigns array<array<bigint>>"
+SESSION_STATE_SCHEMA = StructType(
+    [
+        StructField("client", StringType()),
+        StructField("user_id", StringType()),
+        StructField("start", LongType()),
+        StructField("end", LongType()),
+        StructField("rows", LongType()),
+        StructField("items", ArrayType(LongType())),
+    ]
 )
 
 
-def _merge_sessions(sessions: list[list], gap: int) -> list[list]:
-    """Merge [start, end, count, campaign set] runs whose gaps are at most ``gap``."""
-    sessions.sort(key=lambda s: s[0])
-    merged: list[list] = []
-    for s in sessions:
-        if merged and s[0] - merged[-1][1] <= gap:
-            last = merged[-1]
-            last[1] = max(last[1], s[1])
-            last[2] += s[2]
-            last[3] |= s[3]
-        else:
-            merged.append([s[0], s[1], s[2], set(s[3])])
-    return merged
-
-
-def _session_updater(gap: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        client, user = key
-        sessions: list[list] = []
-        if state.exists:
-            starts, ends, counts, camps = state.get
-            sessions = [[s, e, c, set(cs)] for s, e, c, cs in zip(starts, ends, counts, camps)]
-        for pdf in batches:
-            for t, camp in zip(pdf["event_time"].tolist(), pdf["campaign_id"].tolist()):
-                items = set() if camp is None or pd.isna(camp) else {int(camp)}
-                sessions.append([int(t), int(t), 1, items])
-        sessions = _merge_sessions(sessions, gap)
-        state.update(
-            (
-                [s[0] for s in sessions],
-                [s[1] for s in sessions],
-                [s[2] for s in sessions],
-                [sorted(s[3]) for s in sessions],
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "client": [client] * len(sessions),
-                "user_id": [user] * len(sessions),
-                "session_start": [s[0] for s in sessions],
-                "session_end": [s[1] for s in sessions],
-                "impressions": [s[2] for s in sessions],
-                "campaigns": [len(s[3]) for s in sessions],
-            }
-        )
+def _session_merger(state_root: str, gap: int):
+    """``foreachBatch`` step: fold one micro-batch of events into the session table.
+
+    The batch is cut into per-hour session pieces on Spark, those pieces and the stored
+    sessions of the users the batch touches are stitched together, and the result is
+    written as the state version numbered by the batch id. A replayed batch starts from
+    the version before it again, so replays neither lose nor repeat events.
+    """
 
-    return update
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = VersionedTable(spark, state_root, SESSION_STATE_SCHEMA)
+        before = table.read(table.latest_before(batch_id))
+        keys = ["client", "user_id"]
+        pieces = local_sessions(batch, keys, "event_time", "campaign_id", gap)
+        touched = pieces.select(*keys).distinct()
+        known = before.join(touched, keys, "left_semi")
+        untouched = before.join(touched, keys, "left_anti")
+        merged = stitch(known.unionByName(pieces), keys, gap)
+        table.commit_at(untouched.unionByName(merged.select(*SESSION_STATE_SCHEMA.fieldNames())), batch_id, "batch")
+
+    return merge
 
 
 def start_sessions(
-    stream: DataFrame, log_root: str, checkpoint: str, gap: int = THIRTY_MINUTES, available_now: bool = True
+    stream: DataFrame, state_root: str, checkpoint: str, gap: int = THIRTY_MINUTES, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep each user's sessions in state and emit the user's full session list when it changes.
+    """Sessionize users continuously; a late event may extend or join sessions already stored.
 
-    A late row can extend or join sessions emitted earlier, so every emission replaces
-    the user's previous one; the update log keeps, per user, the newest emission.
-    Only a user's compact session list is kept in state, never its rows.
+    Only sessions (start, end, count, campaigns) are kept between batches, never events,
+    and the per-batch work is the same bucketed sessionization as the batch job, so no
+    user's events are gathered in one task.
     """
     events = stream.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "client", "user_id", "event_time", "campaign_id"
     )
-    sessions = events.groupBy("client", "user_id").applyInPandasWithState(
-        _session_updater(gap), SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = sessions.writeStream.outputMode("update").foreachBatch(update_log_writer(log_root))
+    writer = events.writeStream.foreachBatch(_session_merger(state_root, gap))
     return _start(writer, checkpoint, available_now).start()
 
 
+def read_sessions(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current sessions kept by ``start_sessions``."""
+    table = VersionedTable(spark, state_root, SESSION_STATE_SCHEMA)
+    return table.current().select(
+        "client",
+        "user_id",
+        F.col("start").alias("session_start"),
+        F.col("end").alias("session_end"),
+        F.col("rows").alias("impressions"),
+        F.size("items").cast("long").alias("campaigns"),
+    )
+
+
 # Reference SQL (DuckDB dialect, one view per feed table): what the streaming results
 # equal once every delivery has been processed.
 WINDOW_COUNTS_SQL = """
