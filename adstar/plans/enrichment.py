@@ -215,6 +215,7 @@ def run_backfill(
     max_days: int | None = None,
     specs: Sequence[Lookup] = DAILY_LOOKUPS,
     broadcast: str | bool = "auto",
+    files_per_delivery: int | None = None,
 ) -> list[tuple[str, str]]:
     """Enrich every uncommitted client-day, each against its own lookup snapshots.
 
@@ -224,7 +225,8 @@ def run_backfill(
     partitions (dynamic partition overwrite) and only then records the days in the
     commit log. A restart therefore skips committed days and rewrites whole any day
     a stopped run left half-written. ``max_days`` bounds one run, for catching up in
-    steps. Returns the days written by this run.
+    steps; ``files_per_delivery`` bounds the files written per day (see
+    ``overwrite_deliveries``). Returns the days written by this run.
     """
     tables = catalog(spark, source)
     pending = pending_deliveries(spark, tables, output_root)
@@ -238,7 +240,7 @@ def run_backfill(
         fact = tables.impression.filter(pred)
         lookups = {t: tables.lookup(t).filter(pred) for t in schemas.LOOKUP_TABLES}
         enriched = enrich(fact, lookups, specs, scope=SAME_DELIVERY, broadcast=broadcast)
-        overwrite_deliveries(enriched, output_root)
+        overwrite_deliveries(enriched, output_root, files_per_delivery)
         record_commits(spark.createDataFrame(chunk, "client string, file_date string"), output_root)
         written += chunk
     return written

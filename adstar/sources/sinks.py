@@ -22,11 +22,19 @@ def overwrite_delivery(df: DataFrame, root: str, client: str, file_date: str) ->
     return leaf
 
 
-def overwrite_deliveries(df: DataFrame, root: str) -> None:
+def overwrite_deliveries(df: DataFrame, root: str, files_per_delivery: int | None = None) -> None:
     """Replace every client-day present in ``df`` and leave the others untouched.
 
     Uses dynamic partition overwrite: a partition is swapped in whole at job commit.
+    By default each writing task writes one file per client-day it holds, which is one
+    file per input split when the input is itself laid out by delivery. With
+    ``files_per_delivery`` the rows are first hash-partitioned by delivery and a salt,
+    so each client-day gets at most that many files and a heavy day is spread over
+    that many tasks, at the price of one shuffle.
     """
+    if files_per_delivery:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_delivery))
+        df = df.repartition(F.col("client"), F.col("file_date"), salt)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -253,3 +253,15 @@ def test_per_lookup_broadcast_switch(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") == 10
     assert plan.count("SortMergeJoin") == 1
+
+
+def test_backfill_with_bounded_files_per_day(spark, sf0001, workdir):
+    import glob
+
+    tables = Tables(spark, sf0001)
+    out = os.path.join(workdir, "out")
+    E.run_backfill(spark, tables, out, files_per_delivery=2)
+    for leaf in glob.glob(os.path.join(out, "client=*", "file_date=*")):
+        assert len(glob.glob(os.path.join(leaf, "*.parquet"))) <= 2
+    expected = E.enrich(tables.impression, {t: tables.lookup(t) for t in schemas.LOOKUP_TABLES}).count()
+    assert E.read_enriched(spark, out).count() == expected
