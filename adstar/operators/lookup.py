@@ -24,7 +24,7 @@ adaptive execution splits skewed fact keys.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,11 +54,6 @@ class Lookup:
     fact_key: tuple[Expr, ...]
     lookup_key: tuple[Expr, ...]
     labels: tuple[tuple[str, Expr], ...]
-    fact_key_names: tuple[str, ...] = field(default=())
-
-    @property
-    def label_names(self) -> list[str]:
-        return [name for name, _ in self.labels]
 
 
 def simple_lookup(table: str, key: str, *labels: str, fact_key: str | None = None) -> Lookup:
@@ -69,7 +64,6 @@ def simple_lookup(table: str, key: str, *labels: str, fact_key: str | None = Non
         fact_key=(_c(fk),),
         lookup_key=(_c(key),),
         labels=tuple((name, _c(name)) for name in labels),
-        fact_key_names=(fk,),
     )
 
 
@@ -88,7 +82,6 @@ STATES = Lookup(
         ("region", lambda: state_country_part("state_region")),
         ("state_region_full_name", _c("state_region_full_name")),
     ),
-    fact_key_names=("state_region",),
 )
 BROWSERS = simple_lookup("browsers", "browser_platform_id", "browser_platform")
 OPERATING_SYSTEMS = Lookup(
@@ -96,7 +89,6 @@ OPERATING_SYSTEMS = Lookup(
     fact_key=(lambda: os_match_key("operating_system_id"),),
     lookup_key=(_c("operating_system_id"),),
     labels=(("operating_system", _c("operating_system")),),
-    fact_key_names=("operating_system_id",),
 )
 MARKET_AREAS = simple_lookup("designated_market_areas", "designated_market_area_dma_id", "designated_market_area_dma")
 CITIES = simple_lookup("cities", "city_id", "city")
@@ -107,7 +99,6 @@ COUNTRY_AWARE_STATES = Lookup(
     fact_key=(_c("country_code"), _c("state_region")),
     lookup_key=(lambda: state_country_part("state_region"), lambda: state_subdivision("state_region")),
     labels=STATES.labels,
-    fact_key_names=("country_code", "state_region"),
 )
 
 DAILY_LOOKUPS: tuple[Lookup, ...] = (

@@ -190,3 +190,74 @@ def test_sample_rate_over_many_users(spark):
     imp = imp.select(*schemas.schema("impression", with_delivery=True).fieldNames())
     kept = A.impression_sample(spark, Tables(spark, frames={"impression": imp})).count()
     assert 0.008 * 200_000 <= kept <= 0.012 * 200_000
+
+
+def _skewed_events(spark):
+    """Made-up events: one very active user over three days and a few light users."""
+    rows = []
+    t = 1_700_000_000_000_000
+    for i in range(30_000):
+        # Mostly seconds apart, with an occasional pause of 31-50 minutes.
+        t += 1_000_000 * (1 + (i * 7919) % 13) + (60_000_000 * (31 + i % 20) if i % 997 == 0 else 0)
+        rows.append(("c", "hot", t, i % 5))
+    for u in range(5):
+        for j in range(4):
+            rows.append(("c", f"light{u}", 1_700_000_000_000_000 + j * 2_000_000_000 * (u + 1), None))
+    return rows
+
+
+def _brute_sessions(rows, gap=1_800_000_000):
+    out = []
+    by_user = collections.defaultdict(list)
+    for client, user, t, camp in rows:
+        by_user[(client, user)].append((t, camp))
+    for (client, user), evs in by_user.items():
+        evs.sort()
+        cur = None
+        for t, camp in evs:
+            if cur is None or t - cur[1] > gap:
+                if cur:
+                    out.append((client, user, cur[0], cur[1], cur[2], len(cur[3])))
+                cur = [t, t, 0, set()]
+            cur[1] = t
+            cur[2] += 1
+            if camp is not None:
+                cur[3].add(camp)
+        out.append((client, user, cur[0], cur[1], cur[2], len(cur[3])))
+    return sorted(out)
+
+
+def test_sessions_of_a_skewed_user_match_brute_force(spark):
+    from adstar.operators.sessions import sessionize
+
+    rows = _skewed_events(spark)
+    df = spark.createDataFrame(rows, "client string, user_id string, event_time long, campaign_id long")
+    got = sorted(tuple(r) for r in sessionize(df, ["client", "user_id"], "event_time", "campaign_id").collect())
+    assert got == _brute_sessions(rows)
+
+
+def test_busiest_minute_of_a_skewed_user_matches_brute_force(spark):
+    from adstar.operators.sliding import max_events_in_window
+
+    rows = _skewed_events(spark)
+    df = spark.createDataFrame(rows, "client string, user_id string, event_time long, campaign_id long")
+    got = {r["user_id"]: r["max_in_window"] for r in max_events_in_window(df, ["client", "user_id"], "event_time", 60_000_000).collect()}
+    for user in {r[1] for r in rows}:
+        times = sorted(r[2] for r in rows if r[1] == user)
+        best, lo = 0, 0
+        for hi, t in enumerate(times):
+            while times[lo] <= t - 60_000_000:
+                lo += 1
+            best = max(best, hi - lo + 1)
+        assert got[user] == best
+
+
+def test_per_user_windows_are_partitioned_by_time_bucket(spark):
+    from adstar.operators.sessions import sessionize
+    from adstar.operators.sliding import max_events_in_window
+
+    df = spark.createDataFrame(_skewed_events(spark)[:100], "client string, user_id string, event_time long, campaign_id long")
+    plan = sessionize(df, ["client", "user_id"], "event_time", "campaign_id")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(client" in plan and "__b" in plan
+    plan = max_events_in_window(df, ["client", "user_id"], "event_time", 60_000_000)._jdf.queryExecution().executedPlan().toString()
+    assert "__bucket" in plan
