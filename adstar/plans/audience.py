@@ -231,7 +231,8 @@ def impression_sample(
     keep = F.when(F.col("user_id").isNotNull(), by_user).otherwise(F.rand(seed) < rate)
     sample = imp.filter(keep).select(*schemas.IMPRESSION_COLUMNS, "client", "file_date")
     root = output_root or run_folder(spark, "impression_sample")
-    overwrite_deliveries(sample, root)
+    # The sample is small, so one extra shuffle buys a few files per delivery.
+    overwrite_deliveries(sample, root, files_per_delivery=2)
     out = spark.read.schema(schemas.schema(schemas.FACT_TABLE, with_delivery=True)).parquet(root)
     return out.select("user_id", "client", "file_date", "event_time", "advertiser_id", "campaign_id", "placement_id")
 

@@ -527,13 +527,16 @@ def impression_dedup(spark: SparkSession, source: str | Tables, output_root: str
     """Keep one row per impression line (equal in all columns but file_date), at its first delivery.
 
     One shuffle of the fact rows by the whole line; the map side already folds the
-    repeats within a delivery. The kept lines are written with all 105 columns.
+    repeats within a delivery. The kept lines are written with all 105 columns as one
+    table, sorted by delivery inside each file: the shuffle has spread every delivery
+    over all tasks, so a per-delivery folder layout would cost either one file per task
+    and delivery or a second shuffle.
     """
     imp = catalog(spark, source).impression
     kept = imp.groupBy(*line_columns()).agg(F.min("file_date").alias("file_date"))
-    ordered = kept.select(*schemas.IMPRESSION_COLUMNS, "client", "file_date")
+    ordered = kept.select(*schemas.IMPRESSION_COLUMNS, "client", "file_date").sortWithinPartitions("client", "file_date")
     root = output_root or run_folder(spark, "impression_dedup")
-    overwrite_deliveries(ordered, root)
+    ordered.write.mode("overwrite").parquet(root)
     out = spark.read.schema(schemas.schema(schemas.FACT_TABLE, with_delivery=True)).parquet(root)
     return out.select(
         "client", "file_date", "event_time", "user_id", "advertiser_id", "campaign_id", "placement_id",
