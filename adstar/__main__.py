@@ -19,9 +19,11 @@ from adstar.sources.csv import csv_delivery_tables
 
 
 def _session() -> SparkSession:
+    """The launcher's session, with the recommended SQL settings it did not set itself."""
     spark = SparkSession.builder.appName("adstar").getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.") and spark.conf.get(key, None) is None:
+        if key.startswith("spark.sql.") and not given.contains(key):
             spark.conf.set(key, value)
     return spark
 

@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     # Inferring constraints over 100+ columns and a dozen joins costs seconds of planning
     # per query and adds nothing here: lookups drop null keys explicitly.
     "spark.sql.constraintPropagation.enabled": "false",
+    # When the feed is read from client=/file_date= folders, every lookup joins the
+    # fact on partition columns; dynamic partition pruning then nests each side's plan
+    # in the other's filters, which grows exponentially over eleven joins. The delivery
+    # filters are static and already prune partitions, so the rule gains nothing here.
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
     # The fused code of the enrichment (eleven joins over 119 columns) is larger than
     # the JVM's default limit for just-in-time compilation; let it be compiled.
     "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",

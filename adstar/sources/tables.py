@@ -6,7 +6,9 @@ followed by ``client`` and ``file_date``):
 * a stacked dataset per table, ``<root>/<table>.parquet``, whose rows carry their
   delivery in the two trailing columns; filters on them reach the Parquet reader;
 * a Hive-style folder per table, ``<root>/<table>/client=<c>/file_date=<d>/``, where
-  the delivery is the directory and a filter on it prunes whole partitions.
+  the delivery is the directory and a filter on it prunes whole partitions; with
+  ``fmt="csv"`` the folders hold the feed's headed CSV files, read under the declared
+  schema.
 
 ``Tables`` can also wrap DataFrames built in memory, which is how the jobs are tested.
 """
@@ -30,10 +32,14 @@ class Tables:
         spark: SparkSession,
         root: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        fmt: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
+        self.fmt = fmt
+        self.options = dict(options or {})
 
     def table(self, name: str) -> DataFrame:
         """The whole stacked table ``name``: declared columns, then client and file_date."""
@@ -48,6 +54,9 @@ class Tables:
             reader = self.spark.read.schema(schemas.schema(name, with_delivery=True))
         else:
             reader = self.spark.read
+        if self.fmt == "csv":
+            # Headed CSV delivery folders: <root>/<table>/client=<c>/file_date=<d>/.
+            return reader.option("header", "true").options(**self.options).csv(f"{self.root}/{name}")
         try:
             return reader.parquet(f"{self.root}/{name}.parquet")
         except AnalysisException:

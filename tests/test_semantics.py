@@ -265,3 +265,16 @@ def test_backfill_with_bounded_files_per_day(spark, sf0001, workdir):
         assert len(glob.glob(os.path.join(leaf, "*.parquet"))) <= 2
     expected = E.enrich(tables.impression, {t: tables.lookup(t) for t in schemas.LOOKUP_TABLES}).count()
     assert E.read_enriched(spark, out).count() == expected
+
+
+def test_backfill_straight_from_csv_feed_folders(spark, sf0001, workdir):
+    from adstar.sources.csv import ROUND_TRIP_OPTIONS
+    from tests.oracle import assert_matches_sql
+
+    root = os.path.join(workdir, "feed")
+    _stage_feed(spark, sf0001, root)
+    csv_tables = Tables(spark, root, fmt="csv", options=ROUND_TRIP_OPTIONS)
+    out = os.path.join(workdir, "out")
+    E.run_backfill(spark, csv_tables, out)
+    view = E.read_enriched(spark, out).select("client", "file_date", *schemas.ENRICHMENT_VIEW_COLUMNS)
+    assert_matches_sql(view, E.BACKFILL_ENRICHMENT_SQL, sf0001)
