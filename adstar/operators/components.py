@@ -1,58 +1,64 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
+"""Connected components of any graph given as a table of edges, by contraction.
 
-Left nodes (here: users) carry labels; right nodes (here: partner ids) only relay them.
-Each round sends every left label to its right neighbours (minimum per right node),
-then back to the left neighbours (minimum per left node). After as many rounds as the
-longest path needs, every left node carries the smallest left label of its component.
-Both steps are joins and grouped minimums over the edge list, so a right node shared
-by very many left nodes (a hub) is folded by partial aggregation, not gathered in one
-task. The labels are checkpointed to the session's checkpoint directory every round so
-lineage stays short and a lost executor recomputes one round, not all of them.
+Each round every node picks the neighbour (or itself) that comes first in an order, nodes
+that picked the same one are merged, and the edges are redrawn between what is left. The
+first order is that of the ids, which folds stars around their smallest node at once; later
+orders are random, so that long chains lose a constant share of their nodes each round and
+the number of rounds grows with the logarithm of the longest path. It has no fixed limit:
+rounds end when no edge is left. Picking is a grouped minimum, so a node with very many
+neighbours is folded before it is shuffled. Every round is written below the checkpoint
+folder; a lost executor repeats its tasks of one round, not the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstar.config import checkpoint_root
+from adstar.config import run_folder
 
 
-def bipartite_components(
-    edges: DataFrame,
-    left_nodes: DataFrame,
-    keys: Sequence[str],
-    left: str,
-    right: str,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Label of every left node: the smallest left node connected to it.
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node with an edge; the component is its smallest node.
 
-    ``edges`` holds (keys, left, right) pairs; ``left_nodes`` holds (keys, left) for
-    every left node, including ones without edges. Returns (keys, left, label).
+    Edges with a null end and edges from a node to itself connect nothing; repeated edges
+    and either direction count once.
     """
-    keys = list(keys)
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select(*keys, left, right).distinct().checkpoint()
-    labels = left_nodes.select(*keys, left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        relay = edges.join(labels, [*keys, left]).groupBy(*keys, right).agg(F.min("label").alias("label"))
-        incoming = edges.join(relay, [*keys, right]).groupBy(*keys, left).agg(F.min("label").alias("incoming"))
-        updated = (
-            labels.join(incoming, [*keys, left], "left")
-            .select(
-                *keys,
-                left,
-                F.least(F.col("label"), F.coalesce(F.col("incoming"), F.col("label"))).alias("label"),
-                (F.col("incoming") < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
+    folder = run_folder(spark, "components")
+    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").distinct()
+    kind = left.schema["a"].dataType
+    picks: list[DataFrame] = []
+    while True:
+        left.write.parquet(path := f"{folder}/edges-{len(picks)}")
+        left = spark.read.schema(left.schema).parquet(path)
+        if left.isEmpty():
+            break
+        order = (lambda c: F.lit(0)) if not picks else (lambda c, n=len(picks): F.xxhash64(c, F.lit(n)))
+        ends = left.union(left.select("b", "a")).select("a", F.struct(order("b").alias("o"), F.col("b").alias("node")).alias("to"))
+        pick = ends.groupBy("a").agg(F.min("to").alias("to")).select(
+            F.col("a").alias("node"),
+            F.least("to", F.struct(order("a").alias("o"), F.col("a").alias("node")))["node"].alias("pick"),
+        )
+        pick.write.parquet(path := f"{folder}/picks-{len(picks)}")
+        pick = spark.read.schema(pick.schema).parquet(path)
+        picks.append(pick)
+        left = (
+            left.join(pick.select(F.col("node").alias("a"), F.col("pick").alias("pa")), "a")
+            .join(pick.select(F.col("node").alias("b"), F.col("pick").alias("pb")), "b")
+            .filter("pa != pb")
+            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
+            .distinct()
+        )
+    if not picks:
+        return spark.createDataFrame([], f"node {kind.simpleString()}, component {kind.simpleString()}")
+    # Follow each node's picks; a node that no longer had edges in a round kept its label.
+    labels = picks[0].withColumnRenamed("pick", "label")
+    for pick in picks[1:]:
+        labels = labels.join(pick.withColumnRenamed("node", "label"), "label", "left").select(
+            "node", F.coalesce("pick", "label").alias("label")
         )
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    labels.write.parquet(path := f"{folder}/labels")
+    labels = spark.read.schema(labels.schema).parquet(path)
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adstar import schemas
 from adstar.config import run_folder
 from adstar.functions.time import MICROS_PER_MINUTE, utc_date
-from adstar.operators.components import bipartite_components
+from adstar.operators.components import connected_components
 from adstar.operators.sessions import THIRTY_MINUTES, sessionize
 from adstar.operators.sketches import bottom_k, estimated_jaccard, frequent_items
 from adstar.operators.sliding import max_events_in_window
@@ -181,22 +181,20 @@ def user_identity_components(spark: SparkSession, source: str | Tables) -> DataF
     partner ids are their own identity.
     """
     imp = _users(spark, source)
-    nodes = imp.select("client", "user_id").distinct()
-    edges = imp.select(
-        "client",
-        "user_id",
-        F.explode(
-            F.array(
-                F.when(F.col("partner1_id").isNotNull(), F.concat(F.lit("p1:"), F.col("partner1_id"))),
-                F.when(F.col("partner2_id").isNotNull(), F.concat(F.lit("p2:"), F.col("partner2_id"))),
-            )
-        ).alias("partner"),
-    ).filter(F.col("partner").isNotNull())
-    labels = bipartite_components(edges, nodes, ["client"], "user_id", "partner")
-    sizes = labels.groupBy("client", "label").agg(F.count(F.lit(1)).alias("identity_users"))
-    return labels.join(sizes, ["client", "label"]).select(
-        "client", "user_id", F.col("label").alias("identity"), "identity_users"
+    users = imp.select("client", "user_id").distinct()
+    # Nodes sort users first, so a component's smallest node is its smallest user.
+    node = lambda partner, name: F.struct("client", F.lit(partner).alias("partner"), name.alias("id"))
+    partners = F.array(
+        *(F.when(F.col(f"partner{k}_id").isNotNull(), F.concat(F.lit(f"p{k}:"), F.col(f"partner{k}_id"))) for k in (1, 2))
+    )
+    edges = imp.select("client", "user_id", F.explode(partners).alias("partner")).filter(F.col("partner").isNotNull())
+    linked = connected_components(edges.select(node(False, F.col("user_id")).alias("a"), node(True, F.col("partner")).alias("b")))
+    linked = linked.filter(~F.col("node.partner")).select(
+        F.col("node.client").alias("client"), F.col("node.id").alias("user_id"), F.col("component.id").alias("identity")
     )
+    labels = users.join(linked, ["client", "user_id"], "left").withColumn("identity", F.coalesce("identity", "user_id"))
+    sizes = labels.groupBy("client", "identity").agg(F.count(F.lit(1)).alias("identity_users"))
+    return labels.join(sizes, ["client", "identity"]).select("client", "user_id", "identity", "identity_users")
 
 
 def heavy_hitter_users(
