@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from adstar.llm.tables import join_sized, read, written
 from adstar.llm.words import MIX, lists, numbers, raw, scramble, words
@@ -28,9 +29,9 @@ PHRASE_STEPS = (1, 2, 4)
 PHRASE = 8
 """Words of a phrase, hashed by doubling: pairs, fours, eights."""
 ONCE = "-"
-SHARD_WORDS = 500_000
+SHARD_WORDS = 300_000
 """Words in the stretches from which one automaton is compiled."""
-MOST_PHRASES = 3_000_000
+MOST_PHRASES = 1_000_000
 """Recurring phrases, of eight bytes each, that are sent to every executor at most."""
 
 
@@ -48,60 +49,70 @@ def stretches(text_words: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     return phrases[chosen[first]].astype(np.int64), first, np.append(first[1:], n) - 1
 
 
-def recurring_ranges(rows: list[tuple[int, bytes, list[tuple]]], window: int) -> Iterator[tuple]:
+def recurring_ranges(groups: list[dict[bytes, list[tuple]]], window: int) -> Iterator[tuple]:
     """(id, start, end) of words that repeat an earlier window.
 
-    ``rows`` has (phrase, text of a stretch, its places as (id, start)) with all stretches of
-    each phrase.
+    Each group holds the stretches of one phrase: their texts with all places, as (id, start).
     """
     # Each word becomes one letter, from U+10000 on to leave out the surrogates. Words that
     # come once, in one place, are all the same letter: no recurring passage has one.
-    often = Counter(w for _, text, at in rows for w in text.split(b" ") * min(len(at), 2))
+    often = Counter(w for group in groups for text, at in group.items() for w in text.split(b" ") * min(len(at), 2))
     number = {w: chr(0x10000 + k) for k, w in enumerate(w for w, n in often.items() if n > 1)}
-    places: dict[str, list[tuple]] = {}
-    for _, text, at in rows:
-        places.setdefault("".join([number.get(w, ONCE) for w in text.split(b" ")]), []).extend(at)
-    cut = lambda letters: (letters[k : k + window] for k in range(len(letters) - window + 1))
-    times: Counter = Counter()
-    for letters, at in places.items():
-        for passage in cut(letters):
-            times[passage] += len(at)
+    spelled = []
     automaton = ahocorasick.Automaton()
-    first: dict[str, tuple] = {}
-    for passage, n in times.items():
-        if n > 1 and ONCE not in passage:
-            automaton.add_word(passage, passage)
+    for group in groups:
+        letters = [("".join([number.get(w, ONCE) for w in text.split(b" ")]), sorted(at)) for text, at in group.items()]
+        spelled += letters
+        if len(letters) == 1:  # all its windows recur together
+            automaton.add_word(letters[0][0], letters[0][0])
+            continue
+        times: Counter = Counter()
+        for text, at in letters:
+            for k in range(len(text) - window + 1):
+                times[text[k : k + window]] += len(at)
+        for passage, n in times.items():
+            if n > 1 and ONCE not in passage:
+                automaton.add_word(passage, passage)
     if not len(automaton):
         return
     automaton.make_automaton()
+    first: dict[str, tuple] = {}
     found = []
-    for letters, at in places.items():
-        hits = [(end - window + 1, passage) for end, passage in automaton.iter(letters)]
+    for text, at in spelled:
+        hits = [(end - len(passage) + 1, passage) for end, passage in automaton.iter(text)]
         if hits:
-            at.sort()
             found.append((at, hits))
+            doc, start = at[0]
             for k, passage in hits:
-                place = (at[0][0], at[0][1] + k)
-                if passage not in first or place < first[passage]:
-                    first[passage] = place
+                if passage not in first or (doc, start + k) < first[passage]:
+                    first[passage] = (doc, start + k)
     for at, hits in found:
-        for doc, start in at:
-            begin = end = None
-            for k, passage in hits:
-                if first[passage] == (doc, start + k):
-                    continue
-                if end is None or start + k > end:
-                    if end is not None:
-                        yield doc, begin, end
-                    begin = start + k
-                end = start + k + window
-            if end is not None:
-                yield doc, begin, end
+        # Only the first place of a stretch can hold the first of a passage.
+        doc, start = at[0]
+        yield from joined(doc, start, [(k, passage) for k, passage in hits if first[passage] != (doc, start + k)])
+        spans = list(joined(None, 0, hits)) if len(at) > 1 else []
+        for doc, start in at[1:]:
+            for _, begin, end in spans:
+                yield doc, start + begin, start + end
+
+
+def joined(doc: object, start: int, hits: list[tuple[int, str]]) -> Iterator[tuple]:
+    """The passages found in one stretch, as ranges of words; passages that touch become one."""
+    begin = end = -1
+    for k, passage in hits:
+        if k > end:
+            if end >= 0:
+                yield doc, start + begin, start + end
+            begin = k
+        end = k + len(passage)
+    if end >= 0:
+        yield doc, start + begin, start + end
 
 
 def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
     """(id, text_key, ranges): the word ranges to remove from each document that has any."""
     id_type = docs.schema[id_column].dataType.simpleString()
+    id_arrow = to_arrow_type(docs.schema[id_column].dataType)
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_key"), "text").filter("id IS NOT NULL AND text != ''")
     # Of equal texts only the one with the smallest id is searched; the others go as a whole.
     firsts = written(rows.groupBy("text_key").agg(F.min("id").alias("id"), F.max("id").alias("last")), "texts")
@@ -128,43 +139,44 @@ def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
                 for k in np.flatnonzero(np.isin(own, known.values.to_numpy())):
                     stretch = b" ".join(text_words[first[k] : last[k] + window])
                     places.setdefault((int(own[k]), stretch), []).append((doc, int(first[k])))
-            kind = pa.list_(pa.struct([("id", batch.column("id").type), ("start", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([p for p, _ in places], pa.int64()),
                     pa.array([s for _, s in places], pa.binary()),
-                    pa.array([[{"id": d, "start": s} for d, s in at] for at in places.values()], kind),
+                    pa.array([[d for d, _ in at] for at in places.values()], pa.list_(batch.column("id").type)),
+                    pa.array([[s for _, s in at] for at in places.values()], pa.list_(pa.int32())),
                 ],
-                names=["phrase", "stretch", "places"],
+                names=["phrase", "stretch", "ids", "starts"],
             )
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple[int, bytes, list[tuple]]]:
+        def rows() -> Iterator[tuple]:
             for batch in batches:
-                for phrase, stretch, at in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                    yield phrase, stretch, [(p["id"], p["start"]) for p in at]
+                yield from zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True)
 
         def ranges(shard: list) -> Iterator[pa.RecordBatch]:
             if found := list(recurring_ranges(shard, window)):
                 ids, starts, ends = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.from_numpy_dtype(np.int64) if id_type == "bigint" else None), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
+                    [pa.array(ids, id_arrow), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
                     names=["id", "start", "end"],
                 )
 
         shard, size = [], 0
         for _, own in groupby(rows(), itemgetter(0)):
-            own = list(own)
-            if len(own) > 1 or len(own[0][2]) > 1:
-                shard += own
-                size += sum(s.count(b" ") + 1 for _, s, _ in own)
+            group: dict[bytes, list[tuple]] = {}
+            for _, stretch, ids, starts in own:
+                group.setdefault(stretch, []).extend(zip(ids, starts, strict=True))
+            if len(group) > 1 or len(next(iter(group.values()))) > 1:
+                shard.append(group)
+                size += sum(s.count(b" ") + 1 for s in group)
             if size > SHARD_WORDS:
                 yield from ranges(shard)
                 shard, size = [], 0
         yield from ranges(shard)
 
     found = (
-        wanted.mapInArrow(collect, f"phrase long, stretch binary, places array<struct<id:{id_type},start:long>>")
+        wanted.mapInArrow(collect, f"phrase long, stretch binary, ids array<{id_type}>, starts array<int>")
         .repartition("phrase")
         .sortWithinPartitions("phrase")
         .mapInArrow(locate, f"id {id_type}, start long, end long")
