@@ -110,7 +110,7 @@ def joined(doc: object, start: int, hits: list[tuple[int, str]]) -> Iterator[tup
 
 
 def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
-    """(id, text_key, ranges): the word ranges to remove from each document that has any."""
+    """(id, text_key, starts, ends): the word ranges to remove from each document that has any."""
     id_type = docs.schema[id_column].dataType.simpleString()
     id_arrow = to_arrow_type(docs.schema[id_column].dataType)
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_key"), "text").filter("id IS NOT NULL AND text != ''")
@@ -183,8 +183,26 @@ def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
         .join(firsts.select("id", "text_key"), "id")
     )
     copies = join_sized(rows.select("id", "text_key"), firsts.filter("id != last").select("text_key", F.col("id").alias("first")), "text_key", "inner")
-    copies = copies.filter("id != first").select("id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"), "text_key")
-    return found.union(copies).groupBy("id", "text_key").agg(F.array_sort(F.collect_list(F.array("start", "end"))).alias("ranges"))
+    copies = copies.filter("id != first").select("id", F.lit(0).cast("long").alias("start"), F.lit(2**31 - 1).cast("long").alias("end"), "text_key")
+    together = found.union(copies).groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return together.mapInArrow(merge_ranges, f"id {id_type}, text_key long, starts array<long>, ends array<long>")
+
+
+def merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the ranges of each document and join those that touch."""
+    for batch in batches:
+        starts, ends = [], []
+        for start, end in zip(*(batch.column(k) for k in ("starts", "ends")), strict=True):
+            start, end = start.values.to_numpy(), end.values.to_numpy()
+            order = np.argsort(start)
+            start, end = start[order], np.maximum.accumulate(end[order])
+            apart = start[1:] > end[:-1]
+            starts.append(start[np.append(True, apart)])
+            ends.append(end[np.append(apart, True)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("text_key"), lists(starts, pa.int64()), lists(ends, pa.int64())],
+            names=["id", "text_key", "starts", "ends"],
+        )
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id") -> DataFrame:
@@ -205,10 +223,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for text, spans in zip(raw(batch.column("text")), batch.column("ranges").to_pylist(), strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("starts", "ends")]
+            for text, starts, ends in zip(raw(batch.column("text")), *columns, strict=True):
                 text_words = words(text)
                 stay = np.ones(len(text_words), bool)
-                for start, end in (spans or []) if len(text_words) >= window else []:
+                for start, end in zip(starts, ends, strict=True) if starts and len(text_words) >= window else ():
                     stay[start:end] = False
                 totals.append(len(stay))
                 removed.append(len(stay) - int(stay.sum()))
@@ -218,7 +237,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
                 names=[id_column, "n_words", "n_removed", "kept"],
             )
 
-    return join_sized(rows, ranges, ["id", "text_key"]).select("id", "text", "ranges").mapInArrow(
+    return join_sized(rows, ranges, ["id", "text_key"]).select("id", "text", "starts", "ends").mapInArrow(
         remove, f"`{id_column}` {id_type}, n_words long, n_removed long, kept string"
     )
 
