@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,7 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[tuple[str, int]],
 def model_numbers(text: bytes | None, number: dict[bytes, int]) -> np.ndarray:
     """A document's words as the network knows them."""
     tokens = [*words(text, lower=True), END]
-    ids = np.fromiter((number.get(w, recurrent.RARE) for w in tokens), np.int32, len(tokens))
-    return np.minimum(ids, recurrent.RARE)
+    return np.fromiter(map(number.get, tokens, repeat(recurrent.RARE)), np.int32, len(tokens))
 
 
 def train_round(docs: DataFrame, weights: recurrent.Weights, vocabulary: list[str]) -> recurrent.Weights:
@@ -145,7 +145,7 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id") -
             documents, known, base, rare, rare_known, rest, rest_counts = [], [], [], [], [], [], []
             for text in raw(batch.column("text")):
                 found = [*words(text, lower=True), END]
-                ids = np.fromiter((number.get(w, -1) for w in found), np.int64, len(found))
+                ids = np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
                 seen = ids >= 0
                 beyond = ids >= recurrent.VOCABULARY
                 documents.append(np.where(seen & ~beyond, ids, recurrent.RARE).astype(np.int32))

@@ -133,7 +133,7 @@ class Trainer:
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, documents: list[np.ndarray], width: int = 64, window: int = 16, longest: int = 1000) -> None:
+    def learn(self, documents: list[np.ndarray], width: int = 128, window: int = 16, longest: int = 1000) -> None:
         """One pass. Longer documents are learned in parts, so that no stream waits for one."""
         before, after, owner = streams([d[k : k + longest] for d in documents for k in range(0, len(d), longest)], width)
         h = np.zeros((before.shape[1], HIDDEN), np.float32)
