@@ -54,10 +54,10 @@ def digits(value: Column) -> Column:
 
 
 def luhn(number: Column) -> Column:
-    """Whether the check digit of a string of digits is right."""
+    """Whether the check digit of a string of digits is right; null without digits."""
 
     def add(total: Column, k: Column) -> Column:
-        digit = F.substr(number, F.length(number) - k, F.lit(1)).cast("int")
+        digit = F.substr(number, F.length(number) - k, F.lit(1)).try_cast("int")
         return total + F.when(k % 2 == 0, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
 
     return F.aggregate(F.sequence(F.lit(0), F.length(number) - 1), F.lit(0), add) % 10 == 0
@@ -230,7 +230,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def masked(docs: DataFrame) -> DataFrame:
+def masked(docs: DataFrame, weights: dict[tuple[str, str], float] | None = None) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets."""
 
     def step(state: Column, s: Column) -> Column:
@@ -241,7 +241,7 @@ def masked(docs: DataFrame) -> DataFrame:
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("spans", begin, step, lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1, F.length("text"))))
     return (
-        find_personal_data(docs)
+        find_personal_data(docs, weights)
         .withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
         .select(*docs.columns)
