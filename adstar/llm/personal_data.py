@@ -209,10 +209,11 @@ def find_personal_data(docs: DataFrame, weights: dict[tuple[str, str], float] |
     own = [F.transform(f"_{kind}", span(lambda v, kind=kind: F.lit(kind))) for kind in KINDS[:4]]
     found = found.withColumn("base", F.array_sort(F.concat(*own))).withColumn("_more", F.coalesce(candidates(text), F.array().cast(_SPAN)))
     free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    plausible = lambda v: v.rlike("[A-Za-z_@]") | (F.length(digits(v)) < 20)  # no card or phone number is longer
     kind = lambda v: (
         F.when(v.contains("@"), "email").when(v.rlike("[A-Za-z_]"), "secret").when(v.rlike(r"^[+(]|[().]"), "phone").otherwise("card")
     )
-    added = F.transform(F.filter("_more", lambda s: is_personal(s["value"], weights) & free(s)), span(kind))
+    added = F.transform(F.filter("_more", lambda s: plausible(s["value"]) & is_personal(s["value"], weights) & free(s)), span(kind))
     return found.withColumn("spans", F.array_sort(F.concat("base", added))).drop("_more", *(f"_{k}" for k in KINDS[:4]))
 
 
