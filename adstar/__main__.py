@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from adstar.config import RECOMMENDED_CONF
 from adstar.plans import enrichment
+from adstar.sources import Tables
 from adstar.sources.csv import csv_delivery_tables
 
 
@@ -41,7 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     backfill = commands.add_parser("backfill", help="enrich every uncommitted client-day")
     backfill.add_argument("--source", required=True)
     backfill.add_argument("--output", required=True)
-    backfill.add_argument("--days-per-job", type=int)
+    backfill.add_argument("--days-per-job", type=int, default=enrichment.DELIVERIES_PER_JOB)
+    backfill.add_argument("--csv", action="store_true", help="read headed-CSV delivery folders")
+    backfill.add_argument("--timezone", default="UTC")
     backfill.add_argument("--max-days", type=int)
     backfill.add_argument("--files-per-delivery", type=int)
     args = parser.parse_args(argv)
@@ -57,7 +60,13 @@ def main(argv: list[str] | None = None) -> None:
         print(leaf)
     else:
         days = enrichment.run_backfill(
-            spark, args.source, args.output, args.days_per_job, args.max_days, files_per_delivery=args.files_per_delivery
+            spark,
+            Tables(spark, args.source, fmt="csv") if args.csv else args.source,
+            args.output,
+            args.days_per_job,
+            args.max_days,
+            files_per_delivery=args.files_per_delivery,
+            timezone=args.timezone,
         )
         print(f"{len(days)} client-days written")
 

@@ -21,7 +21,9 @@ def line_hash() -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a line (128 bits together).
 
     Grouping by the pair instead of the 104 columns moves a few bytes per row through
-    a shuffle instead of the whole row; nulls hash consistently, so null equals null.
+    a shuffle instead of the whole row. The hash function skips nulls, so which columns are
+    null is hashed as well: null equals null, but a value never moves to another column.
     """
     cols = [F.col(c) for c in line_columns()]
+    cols.append(F.concat(*(F.when(c.isNull(), "0").otherwise("1") for c in cols)))
     return F.xxhash64(*cols), F.xxhash64(F.lit("adstar-line"), *cols)

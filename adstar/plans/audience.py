@@ -26,8 +26,8 @@ from adstar.sources.tables import Tables, catalog
 # about 1.04/sqrt(2^14), under 1%; below a few hundred users the sketch is exact.
 HLL_LG_K = 14
 # Summary size for the approximate audience overlap: standard error of the Jaccard
-# estimate at most 0.5/sqrt(1024), about 0.016.
-OVERLAP_SUMMARY_SIZE = 1024
+# estimate at most 0.5/sqrt(1000), about 0.016.
+OVERLAP_SUMMARY_SIZE = 1000
 
 
 def _users(spark: SparkSession, source: str | Tables) -> DataFrame:
@@ -46,11 +46,12 @@ def campaign_reach_approx(spark: SparkSession, source: str | Tables) -> DataFram
     """Approximate daily unique users per campaign from mergeable HLL sketches.
 
     Each (client, day, campaign) keeps a fixed-size sketch, so the cost does not grow
-    with the number of users, and daily sketches can be unioned into any longer span.
+    with the number of users, and daily sketches can be unioned into any longer span. Ids
+    get a prefix, as sketches leave out empty strings.
     """
     imp = _users(spark, source)
     agg = imp.groupBy("client", utc_date("event_time").alias("event_date"), "campaign_id").agg(
-        F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"), F.count(F.lit(1)).alias("impressions")
+        F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), HLL_LG_K).alias("sketch"), F.count(F.lit(1)).alias("impressions")
     )
     return agg.select(
         "client",

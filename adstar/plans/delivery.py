@@ -363,13 +363,9 @@ def keyword_delivery(spark: SparkSession, source: str | Tables) -> DataFrame:
 
 
 def url_domain_delivery(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """Impressions and distinct placements per page host of the bid-request URL."""
+    """Impressions and distinct placements per page host of the bid-request URL; null without one."""
     imp = _imp(spark, source).select("client", "placement_id", url_host("dbm_url").alias("host"))
-    return (
-        imp.filter(F.col("host").isNotNull())
-        .groupBy("client", "host")
-        .agg(_rows().alias("impressions"), F.countDistinct("placement_id").alias("placements"))
-    )
+    return imp.groupBy("client", "host").agg(_rows().alias("impressions"), F.countDistinct("placement_id").alias("placements"))
 
 
 def top_sites_per_advertiser(spark: SparkSession, source: str | Tables, k: int = 5) -> DataFrame:
@@ -649,7 +645,7 @@ FROM (SELECT client, placement_id,
              CASE WHEN strpos(dbm_url, '://') > 0 THEN
                nullif(regexp_replace(lower(regexp_extract(dbm_url, '://([^/?#:]*)', 1)), '^www\.', ''), '') END AS host
       FROM impression)
-WHERE host IS NOT NULL GROUP BY ALL
+GROUP BY ALL
 """
 
 TOP_SITES_PER_ADVERTISER_SQL = """

@@ -35,25 +35,29 @@ def delivery_dates(df: DataFrame) -> list[str]:
     return [r["file_date"] for r in df.select("file_date").distinct().orderBy("file_date").collect()]
 
 
-def _replay(
-    table: VersionedTable,
-    source: DataFrame,
-    merge: Callable[[DataFrame, DataFrame, str], DataFrame],
-    rebuild: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Bring ``table`` up to date with every delivery date of ``source``, oldest first.
-
-    An empty table is first loaded in one pass by ``rebuild`` from all dates but the
-    newest; each remaining date is then merged on its own, as daily deliveries are.
+def pending_deliveries(table: VersionedTable, source: DataFrame) -> list[tuple[str, list[str]]]:
+    """Client-days not merged yet, as (file_date, clients), oldest date first.
+
+    A delivery is one client's files of one date: a client that delivers a known date
+    later than the others is still pending.
     """
     done = table.applied()
-    days = [d for d in delivery_dates(source) if d not in done]
-    if rebuild is not None and table.latest_version() is None and len(days) > 1:
-        history = days[:-1]
-        table.commit(rebuild(source.filter(F.col("file_date").isin(history))), history)
-        days = days[-1:]
-    for day in days:
-        table.commit(merge(table.current(), source.filter(F.col("file_date") == day), day), day)
+    days: dict[str, list[str]] = {}
+    for row in source.select("file_date", "client").distinct().orderBy("file_date", "client").collect():
+        if delivery_note(row["client"], row["file_date"]) not in done:
+            days.setdefault(row["file_date"], []).append(row["client"])
+    return list(days.items())
+
+
+def delivery_note(client: str, file_date: str) -> str:
+    return f"{file_date}/{client}"
+
+
+def _replay(table: VersionedTable, source: DataFrame, merge: Callable[[DataFrame, DataFrame, str], DataFrame]) -> None:
+    """Merge every pending delivery of ``source`` into ``table``, one date at a time."""
+    for day, clients in pending_deliveries(table, source):
+        rows = source.filter((F.col("file_date") == day) & F.col("client").isin(clients))
+        table.commit(merge(table.current(), rows, day), [delivery_note(c, day) for c in clients])
 
 
 # --- campaign history (type 2 slowly changing dimension) ---------------------------
@@ -146,7 +150,7 @@ def campaign_history_scd2(spark: SparkSession, source: str | Tables, output_root
     """Versioned campaign dimension with validity ranges, merged day by day from the snapshots."""
     campaigns = catalog(spark, source).lookup("campaigns")
     table = VersionedTable(spark, output_root or run_folder(spark, "campaign_history"), CAMPAIGN_HISTORY_SCHEMA)
-    _replay(table, campaigns, merge_campaign_day, rebuild_campaign_history)
+    _replay(table, campaigns, merge_campaign_day)
     return table.current()
 
 
@@ -160,16 +164,6 @@ PLACEMENT_DIMENSION_SCHEMA = StructType(
 )
 
 
-def rebuild_placement_dimension(placements: DataFrame) -> DataFrame:
-    """The dimension from all snapshots in one pass: each key's rows of its latest listing."""
-    listed = placements.filter(F.col("placement_id").isNotNull())
-    seen = listed.groupBy("client", "placement_id").agg(
-        F.min("file_date").alias("first_seen"), F.max("file_date").alias("last_seen")
-    )
-    rows = listed.join(seen, ["client", "placement_id"]).filter(F.col("file_date") == F.col("last_seen"))
-    return rows.select(*PLACEMENT_DIMENSION_SCHEMA.fieldNames()).distinct()
-
-
 def merge_placement_day(dimension: DataFrame, day_rows: DataFrame, file_date: str) -> DataFrame:
     """Upsert one day's placement snapshots: a key takes the rows of its newest listing.
 
@@ -205,7 +199,7 @@ def placement_dimension_upsert(spark: SparkSession, source: str | Tables, output
     """Current placement dimension with first and last day seen, upserted day by day."""
     placements = catalog(spark, source).lookup("placements")
     table = VersionedTable(spark, output_root or run_folder(spark, "placement_dimension"), PLACEMENT_DIMENSION_SCHEMA)
-    _replay(table, placements, merge_placement_day, rebuild_placement_dimension)
+    _replay(table, placements, merge_placement_day)
     return table.current().select(*PLACEMENT_DIMENSION_SCHEMA.fieldNames())
 
 
@@ -256,17 +250,7 @@ def event_date_restatement(spark: SparkSession, source: str | Tables, output_roo
     impression = catalog(spark, source).impression
     root = output_root or run_folder(spark, "event_date_restatement")
     table = VersionedTable(spark, f"{root}/summary", EVENT_DATE_SUMMARY_SCHEMA)
-    done = table.applied()
-    days = [d for d in delivery_dates(impression) if d not in done]
-    if table.latest_version() is None and len(days) > 1:
-        # Initial load: every delivery but the newest in one pass, then merge the newest.
-        history = days[:-1]
-        rows = impression.filter(F.col("file_date").isin(history))
-        table.commit(merge_event_date_delivery(spark, table.current(), rows, f"{root}/contributions"), history)
-        days = days[-1:]
-    for day in days:
-        rows = impression.filter(F.col("file_date") == day)
-        table.commit(merge_event_date_delivery(spark, table.current(), rows, f"{root}/contributions"), day)
+    _replay(table, impression, lambda summary, rows, _: merge_event_date_delivery(spark, summary, rows, f"{root}/contributions"))
     return table.current()
 
 
@@ -302,11 +286,15 @@ def merge_user_delivery(state: DataFrame, day_rows: DataFrame, file_date: str) -
             F.count(F.lit(1)).alias("d_rows"),
         )
     )
-    joined = state.join(day, ["client", "user_id"], "full_outer")
+    delivering = day_rows.select("client").distinct().withColumn("delivers", F.lit(True))
+    joined = state.join(day, ["client", "user_id"], "full_outer").join(delivering, "client", "left")
     empty_dates = F.array().cast(ArrayType(DateType()))
     empty_ids = F.array().cast(ArrayType(LongType()))
     empty_map = F.create_map().cast(MapType(StringType(), LongType()))
-    others = F.map_filter(F.coalesce(F.col("per_delivery"), empty_map), lambda k, v: k != F.lit(file_date))
+    # A delivery replaces what its own client had for the day, nobody else's.
+    others = F.map_filter(
+        F.coalesce(F.col("per_delivery"), empty_map), lambda k, v: (k != F.lit(file_date)) | F.col("delivers").isNull()
+    )
     mine = F.when(F.col("d_rows").isNotNull(), F.create_map(F.lit(file_date), F.col("d_rows"))).otherwise(empty_map)
     return joined.select(
         "client",
@@ -319,28 +307,6 @@ def merge_user_delivery(state: DataFrame, day_rows: DataFrame, file_date: str) -
     )
 
 
-def rebuild_user_activity(impression: DataFrame) -> DataFrame:
-    """The per-user state from many deliveries in one pass (one row per delivery first)."""
-    per_delivery = (
-        impression.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("client", "user_id", "file_date")
-        .agg(
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.collect_set(utc_date("event_time")).alias("dates"),
-            F.collect_set("campaign_id").alias("campaigns"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
-    return per_delivery.groupBy("client", "user_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"),
-        F.map_from_entries(F.collect_list(F.struct("file_date", "rows"))).alias("per_delivery"),
-    )
-
-
 def user_activity_view(state: DataFrame) -> DataFrame:
     return state.select(
         "client",
@@ -357,7 +323,7 @@ def user_activity_upsert(spark: SparkSession, source: str | Tables, output_root:
     """Per-user first and last event, active days, impressions and campaigns, merged per delivery."""
     impression = catalog(spark, source).impression
     table = VersionedTable(spark, output_root or run_folder(spark, "user_activity"), USER_ACTIVITY_STATE_SCHEMA)
-    _replay(table, impression, merge_user_delivery, rebuild_user_activity)
+    _replay(table, impression, merge_user_delivery)
     return user_activity_view(table.current())
 
 

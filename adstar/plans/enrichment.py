@@ -207,20 +207,25 @@ def pending_deliveries(spark: SparkSession, tables: Tables, output_root: str) ->
     return [(r["client"], r["file_date"]) for r in rows]
 
 
+DELIVERIES_PER_JOB = 14
+"""Client-days that one backfill job enriches and commits together."""
+
+
 def run_backfill(
     spark: SparkSession,
     source: str | Tables,
     output_root: str,
-    days_per_job: int | None = None,
+    days_per_job: int = DELIVERIES_PER_JOB,
     max_days: int | None = None,
     specs: Sequence[Lookup] = DAILY_LOOKUPS,
     broadcast: str | bool = "auto",
     files_per_delivery: int | None = None,
+    timezone: str = "UTC",
 ) -> list[tuple[str, str]]:
     """Enrich every uncommitted client-day, each against its own lookup snapshots.
 
-    Days are processed in file_date order, ``days_per_job`` at a time (all at once by
-    default) in one Spark job each: every lookup is joined on (client, file_date, key),
+    Days are processed in file_date order, ``days_per_job`` client-days at a time in one
+    Spark job each, so a stopped run keeps what it finished: every lookup is joined on (client, file_date, key),
     so no day ever sees another day's snapshot. Each job replaces whole day
     partitions (dynamic partition overwrite) and only then records the days in the
     commit log. A restart therefore skips committed days and rewrites whole any day
@@ -232,14 +237,13 @@ def run_backfill(
     pending = pending_deliveries(spark, tables, output_root)
     if max_days is not None:
         pending = pending[:max_days]
-    step = days_per_job or max(len(pending), 1)
     written: list[tuple[str, str]] = []
-    for start in range(0, len(pending), step):
-        chunk = pending[start : start + step]
+    for start in range(0, len(pending), days_per_job):
+        chunk = pending[start : start + days_per_job]
         pred = _delivery_predicate(chunk)
         fact = tables.impression.filter(pred)
         lookups = {t: tables.lookup(t).filter(pred) for t in schemas.LOOKUP_TABLES}
-        enriched = enrich(fact, lookups, specs, scope=SAME_DELIVERY, broadcast=broadcast)
+        enriched = enrich(fact, lookups, specs, scope=SAME_DELIVERY, broadcast=broadcast, timezone=timezone)
         overwrite_deliveries(enriched, output_root, files_per_delivery)
         record_commits(spark.createDataFrame(chunk, "client string, file_date string"), output_root)
         written += chunk
