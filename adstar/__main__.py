@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from adstar.config import RECOMMENDED_CONF
-from adstar.plans import enrichment
+from adstar.plans import enrichment, quality
 from adstar.sources import Tables
 from adstar.sources.csv import csv_delivery_tables
 
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--date", required=True)
     daily.add_argument("--csv", action="store_true", help="read headed-CSV delivery folders")
     daily.add_argument("--timezone", default="UTC")
+    daily.add_argument("--allow-incomplete", action="store_true", help="run although a table of the delivery is missing or empty")
     backfill = commands.add_parser("backfill", help="enrich every uncommitted client-day")
     backfill.add_argument("--source", required=True)
     backfill.add_argument("--output", required=True)
@@ -54,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         source = args.source
         if args.csv:
             source = csv_delivery_tables(spark, args.source, args.client, args.date)
+        if not args.allow_incomplete:
+            quality.assert_complete(spark, source, args.client, args.date)
         leaf = enrichment.run_daily_enrichment(
             spark, source, args.output, args.client, args.date, require_delivery=not args.csv, timezone=args.timezone
         )

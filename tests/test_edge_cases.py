@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from adstar.__main__ import main
 from adstar.functions.text import major_version
 from adstar.operators.components import connected_components
 from adstar.operators.lines import line_hash
-from adstar.plans import audience, delivery, dimensions
+from adstar.plans import audience, delivery, dimensions, quality
 from adstar.sources.tables import Tables
 
 
@@ -66,3 +70,12 @@ def test_a_late_client_is_merged_and_nothing_twice(spark, sf0001, workdir):
         again = job(spark, Tables(spark, frames={table: rows}), output_root=root)
         same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
         assert same(late, whole) and same(again, whole)
+
+
+def test_the_daily_command_stops_before_an_incomplete_delivery(spark, sf0001, workdir):
+    run = ["daily", "--source", sf0001, "--output", f"{workdir}/out", "--client", "orchard_mills", "--date"]
+    with pytest.raises(quality.IncompleteDeliveryError):
+        main([*run, "2001-01-01"])
+    assert not os.path.exists(f"{workdir}/out")
+    main([*run, "2026-03-10"])
+    assert os.listdir(f"{workdir}/out") == ["client=orchard_mills"]
