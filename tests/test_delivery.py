@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from adstar.plans import delivery as D
 from tests.oracle import assert_matches_sql, duckdb_rows
