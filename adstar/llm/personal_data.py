@@ -209,7 +209,9 @@ def find_personal_data(docs: DataFrame, weights: dict[tuple[str, str], float] |
     own = [F.transform(f"_{kind}", span(lambda v, kind=kind: F.lit(kind))) for kind in KINDS[:4]]
     found = found.withColumn("base", F.array_sort(F.concat(*own))).withColumn("_more", F.coalesce(candidates(text), F.array().cast(_SPAN)))
     free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    plausible = lambda v: v.rlike("[A-Za-z_@]") | (F.length(digits(v)) < 20)  # no card or phone number is longer
+    # A bare number as long as a card's is none without the right check digit.
+    number = lambda n: (F.length(n) < 12) | (F.length(n) < 20) & F.coalesce(luhn(n), F.lit(False))
+    plausible = lambda v: v.rlike("[A-Za-z_@]") | v.rlike("^[+(]") & (F.length(digits(v)) < 16) | number(digits(v))
     kind = lambda v: (
         F.when(v.contains("@"), "email").when(v.rlike("[A-Za-z_]"), "secret").when(v.rlike(r"^[+(]|[().]"), "phone").otherwise("card")
     )

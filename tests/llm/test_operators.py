@@ -207,6 +207,7 @@ def test_personal_data(spark, empty):
     assert found[texts[0]].base == "email:7:27,email:27:39,ip:53:63"
     assert found[texts[1]].base.split(",")[0] == "card:5:24" and "phone" in found[texts[1]].base
     assert found[texts[2]].base == "" and found[texts[2]].all == "secret:9:49"
+    assert found[texts[1]].all.count("card") == 1  # the other number has a wrong check digit
     assert found[None].all == found[""].all == ""
     clean = {r.text for r in personal_data.masked(docs, weights).collect()}
     assert 'token = "<secret>" in Version 2.0 of 1999' in clean and {None, "", texts[3]} <= clean
