@@ -132,6 +132,31 @@ def campaign_audience_overlap(spark: SparkSession, source: str | Tables) -> Data
     return out.select("client", "campaign_a", "campaign_b", "shared_users", "users_a", "users_b", jaccard.alias("jaccard"))
 
 
+def site_exclusive_reach(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Users each site reaches for a campaign, and those no other site of the campaign reaches.
+
+    A null site or campaign counts as a value of its own. Rows fold to distinct (user, site)
+    pairs first, so the window over one user holds at most one row per site.
+    """
+    pairs = _users(spark, source).select("client", "campaign_id", "user_id", "site_id_dcm").distinct()
+    user = Window.partitionBy("client", "campaign_id", "user_id")
+    marked = pairs.select(
+        "client",
+        "campaign_id",
+        "site_id_dcm",
+        F.count(F.lit(1)).over(user).alias("sites"),
+        F.row_number().over(user.orderBy("site_id_dcm")).alias("nth"),
+    )
+    per_site = marked.groupBy("client", "campaign_id", "site_id_dcm").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("sites") == 1, 1)).alias("exclusive_users"),
+        F.count(F.when(F.col("nth") == 1, 1)).alias("counted_here"),
+    )
+    campaign = Window.partitionBy("client", "campaign_id")
+    out = per_site.withColumn("campaign_users", F.sum("counted_here").over(campaign)).drop("counted_here")
+    return out.withColumn("exclusive_share", F.col("exclusive_users") / F.col("campaign_users").cast("double"))
+
+
 def campaign_overlap_approx(
     spark: SparkSession, source: str | Tables, summary_size: int = OVERLAP_SUMMARY_SIZE
 ) -> DataFrame:
@@ -291,6 +316,17 @@ FROM p JOIN s sa ON sa.client = p.client AND sa.campaign_id = p.campaign_a
        JOIN s sb ON sb.client = p.client AND sb.campaign_id = p.campaign_b
 """
 
+SITE_EXCLUSIVE_REACH_SQL = """
+WITH p AS (SELECT DISTINCT client, campaign_id, user_id, site_id_dcm FROM impression WHERE user_id IS NOT NULL),
+u AS (SELECT client, campaign_id, user_id, count(*) AS sites FROM p GROUP BY ALL),
+c AS (SELECT client, campaign_id, count(*) AS campaign_users FROM u GROUP BY ALL)
+SELECT p.client, p.campaign_id, p.site_id_dcm, count(*) AS users, count(*) FILTER (WHERE u.sites = 1) AS exclusive_users,
+       c.campaign_users, count(*) FILTER (WHERE u.sites = 1) / CAST(c.campaign_users AS DOUBLE) AS exclusive_share
+FROM p JOIN u ON p.client = u.client AND p.campaign_id IS NOT DISTINCT FROM u.campaign_id AND p.user_id = u.user_id
+       JOIN c ON p.client = c.client AND p.campaign_id IS NOT DISTINCT FROM c.campaign_id
+GROUP BY p.client, p.campaign_id, p.site_id_dcm, c.campaign_users
+"""
+
 ROBOT_USER_DETECTION_SQL = """
 WITH e AS (SELECT client, user_id, event_time FROM impression WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
 w AS (SELECT client, user_id, count(*) OVER (PARTITION BY client, user_id ORDER BY event_time

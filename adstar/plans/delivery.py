@@ -176,6 +176,23 @@ def _sum_of(cols: list[str]) -> Column:
     return F.sum(total)
 
 
+def supply_path_costs(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """What each client's impressions on one site cost through each exchange, for sites bought through several."""
+    bought = _imp(spark, source).filter(
+        F.col("dbm_site_id").isNotNull()
+        & F.col("dbm_exchange_id").isNotNull()
+        & F.col("dbm_total_media_cost_usd").isNotNull()
+    )
+    paths = (
+        bought.groupBy("client", "dbm_site_id", "dbm_exchange_id")
+        .agg(_rows().alias("impressions"), F.sum("dbm_total_media_cost_usd").alias("total_media_cost_usd"))
+        .withColumn("unit_cost", F.col("total_media_cost_usd") / F.col("impressions").cast("double"))
+    )
+    site = Window.partitionBy("client", "dbm_site_id")
+    compared = paths.withColumns({"__paths": _rows().over(site), "__cheapest": F.min("unit_cost").over(site)})
+    return compared.filter(F.col("__paths") >= 2).select(*paths.columns, _ratio("unit_cost", "__cheapest").alias("premium"))
+
+
 def fee_breakdown_by_advertiser(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Each advertiser's programmatic cost split into media, CPM fees, media fees and data fees."""
     return _imp(spark, source).groupBy("client", "advertiser_id").agg(
@@ -213,11 +230,13 @@ def invoice_billing_summary(spark: SparkSession, source: str | Tables) -> DataFr
         .select("client", "file_date", "campaign_id", "billing_invoice_code")
         .distinct()
     )
-    fact = tables.impression.select("client", "file_date", "campaign_id", "dbm_billable_cost_usd")
-    joined = fact.join(codes, ["client", "file_date", "campaign_id"], "left")
-    return joined.groupBy("client", "billing_invoice_code", "campaign_id").agg(
+    daily = tables.impression.groupBy("client", "file_date", "campaign_id").agg(
         _rows().alias("impressions"), _sum_of(["dbm_billable_cost_usd"]).alias("billable_cost_usd")
     )
+    joined = daily.join(codes, ["client", "file_date", "campaign_id"], "left")
+    return joined.groupBy("client", "billing_invoice_code", "campaign_id").agg(
+        F.sum("impressions").alias("impressions"), F.sum("billable_cost_usd").alias("billable_cost_usd")
+    )
 
 
 def rolling_7day_campaign_delivery(spark: SparkSession, source: str | Tables) -> DataFrame:
@@ -299,14 +318,16 @@ def flight_window_violations(spark: SparkSession, source: str | Tables) -> DataF
         )
         .filter(F.col("start").isNotNull() | F.col("end").isNotNull())
     )
-    fact = tables.impression.filter(F.col("event_time").isNotNull()).select(
-        "client", "file_date", "placement_id", utc_date("event_time").alias("d")
+    served = (
+        tables.impression.filter(F.col("event_time").isNotNull())
+        .groupBy("client", "file_date", "placement_id", utc_date("event_time").alias("d"))
+        .agg(_rows().alias("n"))
     )
-    joined = fact.join(flights, ["client", "file_date", "placement_id"])
+    joined = served.join(flights, ["client", "file_date", "placement_id"])
     return joined.groupBy("client", "file_date", "placement_id").agg(
-        _rows().alias("checked"),
-        F.count(F.when(F.col("d") < F.col("start"), 1)).alias("early"),
-        F.count(F.when(F.col("d") > F.col("end"), 1)).alias("late"),
+        F.sum("n").alias("checked"),
+        F.sum(F.when(F.col("d") < F.col("start"), F.col("n")).otherwise(0)).alias("early"),
+        F.sum(F.when(F.col("d") > F.col("end"), F.col("n")).otherwise(0)).alias("late"),
     )
 
 
@@ -523,6 +544,17 @@ FROM (SELECT client, file_date, dbm_exchange_id, count(*) AS impressions,
       FROM impression WHERE dbm_exchange_id IS NOT NULL GROUP BY ALL)
 """
 
+SUPPLY_PATH_COSTS_SQL = """
+WITH p AS (SELECT client, dbm_site_id, dbm_exchange_id, count(*) AS impressions,
+                  CAST(sum(dbm_total_media_cost_usd) AS BIGINT) AS total_media_cost_usd
+           FROM impression
+           WHERE dbm_site_id IS NOT NULL AND dbm_exchange_id IS NOT NULL AND dbm_total_media_cost_usd IS NOT NULL
+           GROUP BY ALL),
+u AS (SELECT *, CAST(total_media_cost_usd AS DOUBLE) / impressions AS unit_cost FROM p)
+SELECT *, unit_cost / nullif(min(unit_cost) OVER (PARTITION BY client, dbm_site_id), 0) AS premium
+FROM u QUALIFY count(*) OVER (PARTITION BY client, dbm_site_id) >= 2
+"""
+
 FEE_BREAKDOWN_BY_ADVERTISER_SQL = (
     "SELECT client, advertiser_id, "
     + "CAST(sum(" + " + ".join(f"coalesce(dbm_cpm_fee{i}_usd, 0)" for i in range(1, 6)) + ") AS BIGINT) AS cpm_fees_usd, "

@@ -117,56 +117,57 @@ def with_match_counts(
     return out.drop(*[f"__fk_{s.table}" for s in specs])
 
 
-def lookup_match_rates(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """Per delivery and lookup: impression rows, rows that find a label, null keys, misses."""
-    tables = catalog(spark, source)
-    needed = ["client", "file_date"] + sorted(set(_RAW_FACT_KEY.values()))
-    fact = with_match_counts(tables.impression.select(*needed), tables)
-    aggs = [F.count(F.lit(1)).alias("fact_rows")]
-    for t, raw in _RAW_FACT_KEY.items():
-        aggs.append(F.count(F.when(F.col(f"m_{t}") > 0, 1)).alias(f"matched_{t}"))
-        aggs.append(F.count(F.when(F.col(raw).isNull(), 1)).alias(f"null_{t}"))
-    per_day = fact.groupBy("client", "file_date").agg(*aggs)
-    rows = F.explode(
+def _fact_key_matches(tables: Tables) -> DataFrame:
+    """Impression rows per (delivery, lookup, raw key), and whether the delivery's snapshot lists the key.
+
+    Rows are counted by key before the join, so no impression row is joined and a hot key
+    is one row per delivery.
+    """
+    keys = F.explode(
         F.array(
             *[
-                F.struct(F.lit(t).alias("lookup"), F.col(f"matched_{t}").alias("matched"), F.col(f"null_{t}").alias("null_key"))
-                for t in _RAW_FACT_KEY
+                F.struct(
+                    F.lit(s.table).alias("lookup"),
+                    F.col(_RAW_FACT_KEY[s.table]).cast("string").alias("key_value"),
+                    s.fact_key[0]().cast("string").alias("match_key"),
+                )
+                for s in DAILY_LOOKUPS
             ]
         )
-    ).alias("r")
-    return per_day.select("client", "file_date", "fact_rows", rows).select(
-        "client",
-        "file_date",
-        F.col("r.lookup").alias("lookup"),
-        "fact_rows",
-        F.col("r.matched").alias("matched"),
-        F.col("r.null_key").alias("null_key"),
-        (F.col("fact_rows") - F.col("r.matched") - F.col("r.null_key")).alias("unmatched"),
+    ).alias("k")
+    counted = (
+        tables.impression.select("client", "file_date", keys)
+        .groupBy("client", "file_date", "k.lookup", "k.key_value", "k.match_key")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
+    listed = _union(
+        [
+            tables.lookup(s.table).select(
+                "client", "file_date", F.lit(s.table).alias("lookup"), s.lookup_key[0]().cast("string").alias("match_key")
+            )
+            for s in DAILY_LOOKUPS
+        ]
+    )
+    listed = listed.filter(F.col("match_key").isNotNull()).distinct().withColumn("listed", F.lit(True))
+    return counted.join(listed, ["client", "file_date", "lookup", "match_key"], "left")
+
+
+def lookup_match_rates(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Per delivery and lookup: impression rows, rows that find a label, null keys, misses."""
+    rows = F.col("rows")
+    out = _fact_key_matches(catalog(spark, source)).groupBy("client", "file_date", "lookup").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.sum(F.when(F.col("listed"), rows).otherwise(0)).alias("matched"),
+        F.sum(F.when(F.col("key_value").isNull(), rows).otherwise(0)).alias("null_key"),
+    )
+    return out.withColumn("unmatched", F.col("fact_rows") - F.col("matched") - F.col("null_key"))
 
 
 def unmatched_lookup_keys(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Fact key values that find no row in their delivery's snapshot, with affected rows."""
-    tables = catalog(spark, source)
-    needed = ["client", "file_date"] + sorted(set(_RAW_FACT_KEY.values()))
-    fact = with_match_counts(tables.impression.select(*needed), tables)
-    misses = F.explode(
-        F.array(
-            *[
-                F.when(
-                    F.col(raw).isNotNull() & (F.col(f"m_{t}") == 0),
-                    F.struct(F.lit(t).alias("lookup"), F.col(raw).cast("string").alias("key_value")),
-                )
-                for t, raw in _RAW_FACT_KEY.items()
-            ]
-        )
-    ).alias("miss")
-    return (
-        fact.select("client", "file_date", misses)
-        .filter(F.col("miss").isNotNull())
-        .groupBy("client", "file_date", F.col("miss.lookup").alias("lookup"), F.col("miss.key_value").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    matches = _fact_key_matches(catalog(spark, source))
+    return matches.filter(F.col("key_value").isNotNull() & F.col("listed").isNull()).select(
+        "client", "file_date", "lookup", "key_value", "rows"
     )
 
 
@@ -307,34 +308,62 @@ HIERARCHY_CHECKS = (
 
 
 def fact_hierarchy_mismatch(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """Per delivery and check: impression rows checked against the lookups and rows contradicting them."""
+    """Per delivery and check: impression rows checked against the lookups and rows contradicting them.
+
+    Rows are counted by the pair of ids each check compares before any join.
+    """
     tables = catalog(spark, source)
-    fact = tables.impression.select("client", "file_date", "campaign_id", "advertiser_id", "placement_id", "site_id_dcm", "ad_id")
-    for check, lookup, key, attr in HIERARCHY_CHECKS:
-        allowed = (
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(check).alias("check"), F.col(key).alias("key"), F.col(attr).alias("attr"))
+                for check, _, key, attr in HIERARCHY_CHECKS
+            ]
+        )
+    ).alias("p")
+    counted = (
+        tables.impression.select("client", "file_date", pairs)
+        .groupBy("client", "file_date", "p.check", "p.key", "p.attr")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    allowed = _union(
+        [
             tables.lookup(lookup)
             .filter(F.col(key).isNotNull())
-            .groupBy(F.col("client").alias("__c"), F.col("file_date").alias("__d"), F.col(key).alias("__k"))
-            .agg(F.collect_set(attr).alias(f"__set_{check}"), F.count(F.lit(1)).alias(f"__n_{check}"))
+            .groupBy("client", "file_date", F.lit(check).alias("check"), F.col(key).alias("key"))
+            .agg(F.collect_set(attr).alias("allowed"))
+            for check, lookup, key, attr in HIERARCHY_CHECKS
+        ]
+    )
+    joined = counted.join(allowed, ["client", "file_date", "check", "key"], "left")
+    checked = F.col("attr").isNotNull() & F.col("allowed").isNotNull()
+    mismatched = checked & ~F.array_contains("allowed", F.col("attr"))
+    return joined.groupBy("client", "file_date", "check").agg(
+        F.sum(F.when(checked, F.col("rows")).otherwise(0)).alias("checked"),
+        F.sum(F.when(mismatched, F.col("rows")).otherwise(0)).alias("mismatched"),
+    )
+
+
+def lookup_label_conflicts(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Keys that one snapshot gives several labels, per label column, with those labels (null first)."""
+    tables = catalog(spark, source)
+    values = []
+    for t, key in LOOKUP_KEY_COLUMN.items():
+        labels = F.array(
+            *[F.struct(F.lit(c).alias("label_column"), F.col(c).cast("string").alias("label")) for c in LOOKUP_LABELS[t]]
         )
-        # No hint: adaptive execution broadcasts the summary once its measured size allows.
-        fact = fact.join(
-            allowed,
-            (fact[key] == F.col("__k")) & (fact["client"] == F.col("__c")) & (fact["file_date"] == F.col("__d")),
-            "left",
-        ).drop("__c", "__d", "__k")
-    stacked = []
-    for check, lookup, key, attr in HIERARCHY_CHECKS:
-        checked = F.col(key).isNotNull() & F.col(attr).isNotNull() & F.col(f"__n_{check}").isNotNull()
-        mismatched = checked & ~F.array_contains(F.col(f"__set_{check}"), F.col(attr))
-        stacked.append(F.struct(F.lit(check).alias("check"), checked.alias("checked"), mismatched.alias("mismatched")))
-    return (
-        fact.select("client", "file_date", F.explode(F.array(*stacked)).alias("c"))
-        .groupBy("client", "file_date", F.col("c.check").alias("check"))
-        .agg(
-            F.count(F.when(F.col("c.checked"), 1)).alias("checked"),
-            F.count(F.when(F.col("c.mismatched"), 1)).alias("mismatched"),
+        values.append(
+            tables.lookup(t)
+            .filter(F.col(key).isNotNull())
+            .select(F.lit(t).alias("lookup"), "client", "file_date", F.col(key).cast("string").alias("key_value"), F.inline(labels))
         )
+    grouped = _union(values).groupBy("lookup", "client", "file_date", "key_value", "label_column").agg(
+        F.sort_array(F.collect_set("label")).alias("named"), F.max(F.col("label").isNull()).alias("unnamed")
+    )
+    unnamed = F.array(F.lit(None).cast("string"))
+    labels = F.when(F.col("unnamed"), F.concat(unnamed, "named")).otherwise(F.col("named"))
+    return grouped.select("lookup", "client", "file_date", "key_value", "label_column", labels.alias("labels")).filter(
+        F.size("labels") >= 2
     )
 
 
@@ -526,6 +555,8 @@ def implied_exchange_rates(spark: SparkSession, source: str | Tables) -> DataFra
 def impression_dedup(spark: SparkSession, source: str | Tables, output_root: str | None = None) -> DataFrame:
     """Keep one row per impression line (equal in all columns but file_date), at its first delivery.
 
+    The first delivery is kept as a day number: hash aggregation cannot keep a minimum of text.
+
     One shuffle of the fact rows by the whole line; the map side already folds the
     repeats within a delivery. The kept lines are written with all 105 columns as one
     table, sorted by delivery inside each file: the shuffle has spread every delivery
@@ -533,7 +564,8 @@ def impression_dedup(spark: SparkSession, source: str | Tables, output_root: str
     and delivery or a second shuffle.
     """
     imp = catalog(spark, source).impression
-    kept = imp.groupBy(*line_columns()).agg(F.min("file_date").alias("file_date"))
+    kept = imp.groupBy(*line_columns()).agg(F.min(F.unix_date(F.to_date("file_date"))).alias("day"))
+    kept = kept.withColumn("file_date", F.date_from_unix_date("day").cast("string"))
     ordered = kept.select(*schemas.IMPRESSION_COLUMNS, "client", "file_date").sortWithinPartitions("client", "file_date")
     root = output_root or run_folder(spark, "impression_dedup")
     ordered.write.mode("overwrite").parquet(root)
@@ -639,6 +671,15 @@ GROUP BY client, file_date, {key} HAVING sum(n) > 1"""
     for t, key in LOOKUP_KEY_COLUMN.items()
 )
 
+LOOKUP_LABEL_CONFLICTS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS lookup, client, file_date, CAST({key} AS VARCHAR) AS key_value, '{label}' AS label_column,
+       list_sort(list(DISTINCT CAST({label} AS VARCHAR)), 'ASC', 'NULLS FIRST') AS labels
+FROM (SELECT DISTINCT client, file_date, {key}, {label} FROM {t} WHERE {key} IS NOT NULL)
+GROUP BY client, file_date, {key} HAVING count(*) >= 2"""
+    for t, key in LOOKUP_KEY_COLUMN.items()
+    for label in LOOKUP_LABELS[t]
+)
+
 LATE_IMPRESSIONS_SQL = """
 SELECT client, file_date,
        CAST(CAST(file_date AS DATE) - (DATE '1970-01-01' + CAST(floor(event_time / 86400000000.0) AS INTEGER)) AS INTEGER) AS lag_days,

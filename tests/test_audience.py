@@ -13,6 +13,7 @@ CASES = [
     (A.user_sessions, A.USER_SESSIONS_SQL),
     (A.new_vs_returning_users, A.NEW_VS_RETURNING_USERS_SQL),
     (A.campaign_audience_overlap, A.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
+    (A.site_exclusive_reach, A.SITE_EXCLUSIVE_REACH_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (D.hourly_delivery_curve, D.HOURLY_DELIVERY_CURVE_SQL),
     (D.viewability_by_placement, D.VIEWABILITY_BY_PLACEMENT_SQL),
     (D.spend_by_line_item, D.SPEND_BY_LINE_ITEM_SQL),
+    (D.supply_path_costs, D.SUPPLY_PATH_COSTS_SQL),
     (D.exchange_delivery, D.EXCHANGE_DELIVERY_SQL),
     (D.fee_breakdown_by_advertiser, D.FEE_BREAKDOWN_BY_ADVERTISER_SQL),
     (D.delivery_rollup, D.DELIVERY_ROLLUP_SQL),

@@ -8,6 +8,7 @@ CASES = [
     (Q.unmatched_lookup_keys, Q.UNMATCHED_LOOKUP_KEYS_SQL),
     (Q.enrichment_fanout, Q.ENRICHMENT_FANOUT_SQL),
     (Q.lookup_duplicate_keys, Q.LOOKUP_DUPLICATE_KEYS_SQL),
+    (Q.lookup_label_conflicts, Q.LOOKUP_LABEL_CONFLICTS_SQL),
     (Q.late_impressions, Q.LATE_IMPRESSIONS_SQL),
     (Q.delivery_completeness, Q.DELIVERY_COMPLETENESS_SQL),
     (Q.lookup_referential_integrity, Q.LOOKUP_REFERENTIAL_INTEGRITY_SQL),
