@@ -1,4 +1,4 @@
-"""Mergeable summaries: frequent items (Misra-Gries) and bottom-k set summaries.
+"""Mergeable summaries: frequent items and bottom-k set summaries.
 
 Both are computed per partition or per group and merged with ordinary Spark
 aggregations, so no task ever sees more than one partition's rows or one group's
@@ -7,69 +7,21 @@ bounded summary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FREQUENT_SCHEMA = "key string, item string, count long, total long, decrement long"
+def frequent_items(df: DataFrame, key: str, item: str, tracked: int, top: int) -> DataFrame:
+    """Per key: its ``top`` most frequent items with estimated counts, and the key's row total.
 
-
-def _misra_gries(k: int):
-    """Per-partition frequent items of (key, item) rows, at most ``k`` counters per key.
-
-    Every item's count is under-estimated by at most the key's ``decrement`` total,
-    which is at most rows/(k+1).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, dict[str, int]] = {}
-        totals: dict[str, int] = {}
-        decrements: dict[str, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, group in pdf.groupby("key", sort=False):
-                counts = group["item"].value_counts()
-                bucket = counters.setdefault(key, {})
-                for item, n in counts.items():
-                    bucket[item] = bucket.get(item, 0) + int(n)
-                totals[key] = totals.get(key, 0) + len(group)
-                if len(bucket) > 2 * k:
-                    values = sorted(bucket.values(), reverse=True)
-                    cut = values[k]
-                    decrements[key] = decrements.get(key, 0) + cut
-                    counters[key] = {i: c - cut for i, c in bucket.items() if c > cut}
-        rows = []
-        for key, bucket in counters.items():
-            if len(bucket) > k:
-                values = sorted(bucket.values(), reverse=True)
-                cut = values[k]
-                decrements[key] = decrements.get(key, 0) + cut
-                bucket = {i: c - cut for i, c in bucket.items() if c > cut}
-            dec = decrements.get(key, 0)
-            rows.extend((key, item, c, 0, 0) for item, c in bucket.items())
-            rows.append((key, None, 0, totals[key], dec))
-        yield pd.DataFrame(rows, columns=["key", "item", "count", "total", "decrement"])
-
-    return run
-
-
-def frequent_items(df: DataFrame, key: str, item: str, k: int) -> DataFrame:
-    """Per key: candidate frequent items with a lower-bound count, the key's row total and error bound.
-
-    Returns (key, item, count, total, error): ``count`` is at most ``error`` below the
-    true count, and ``error`` is at most total/(k+1). Items missing from the result
-    occur at most ``error`` times.
+    Returns (key, item, count, total). Spark's frequent-items sketch tracks ``tracked`` items
+    per key in each task and merges the sketches; an estimate is at most
+    ``2.7 * total / tracked`` away from the true count.
     """
-    rows = df.select(F.col(key).alias("key"), F.col(item).alias("item"))
-    summaries = rows.mapInPandas(_misra_gries(k), FREQUENT_SCHEMA)
-    per_item = summaries.filter(F.col("item").isNotNull()).groupBy("key", "item").agg(F.sum("count").alias("count"))
-    per_key = summaries.filter(F.col("item").isNull()).groupBy("key").agg(
-        F.sum("total").alias("total"), F.sum("decrement").alias("error")
-    )
-    return per_item.join(per_key, "key").withColumnsRenamed({"key": key, "item": item})
+    top_items = F.call_function("approx_top_k", F.col(item), F.lit(top), F.lit(tracked))
+    agg = df.groupBy(key).agg(top_items.alias("__top"), F.count(F.lit(1)).alias("total"))
+    return agg.select(key, F.inline("__top").alias(item, "count"), "total")
 
 
 def bottom_k(df: DataFrame, keys: Sequence[str], member: str, k: int) -> DataFrame:

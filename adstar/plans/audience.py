@@ -190,7 +190,7 @@ def campaign_overlap_approx(
 def robot_user_detection(spark: SparkSession, source: str | Tables, limit: int = 60) -> DataFrame:
     """Users whose busiest one-minute window holds more than ``limit`` impressions."""
     imp = _users(spark, source).filter(F.col("event_time").isNotNull())
-    peak = max_events_in_window(imp, ["client", "user_id"], "event_time", MICROS_PER_MINUTE)
+    peak = max_events_in_window(imp, ["client", "user_id"], "event_time", MICROS_PER_MINUTE, above=limit)
     flagged = peak.filter(F.col("max_in_window") > limit)
     totals = imp.groupBy("client", "user_id").agg(
         F.count(F.lit(1)).alias("impressions"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
@@ -224,17 +224,16 @@ def user_identity_components(spark: SparkSession, source: str | Tables) -> DataF
 
 
 def heavy_hitter_users(
-    spark: SparkSession, source: str | Tables, counters: int = 10_000, report_fraction: float = 0.0015
+    spark: SparkSession, source: str | Tables, tracked: int = 10_000, report_fraction: float = 0.0015
 ) -> DataFrame:
     """The most active users per client from mergeable frequent-item summaries.
 
-    With ``counters`` per client and partition, each estimate is at most N/(counters+1)
-    below the true count (N = the client's rows with a user). Users whose estimate
-    exceeds ``report_fraction`` * N are returned, which includes every user above
-    0.002 * N and no user at or below 0.001 * N.
+    With N rows of a client and ``tracked`` items, an estimate is within 0.0003 * N of the
+    true count. Users whose estimate exceeds ``report_fraction`` * N are returned, which
+    includes every user above 0.002 * N and no user at or below 0.001 * N; fewer than 1,000
+    users can exceed that.
     """
-    imp = _users(spark, source)
-    items = frequent_items(imp, "client", "user_id", counters)
+    items = frequent_items(_users(spark, source), "client", "user_id", tracked, top=1_000)
     return items.filter(F.col("count") > F.lit(report_fraction) * F.col("total")).select(
         "client", "user_id", F.col("count").cast("double").alias("est_impressions")
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar import schemas
@@ -186,7 +186,8 @@ def country_aware_enrichment(
     return read_enriched_day(spark, leaf).select("country_code", *schemas.ENRICHMENT_VIEW_COLUMNS)
 
 
-def _delivery_predicate(days: Sequence[tuple[str, str]]):
+def delivery_predicate(days: Sequence[tuple[str, str]]) -> Column:
+    """Rows of any of the given (client, file_date) deliveries, in a form that prunes partitions."""
     by_client: dict[str, list[str]] = {}
     for client, file_date in days:
         by_client.setdefault(client, []).append(file_date)
@@ -240,7 +241,7 @@ def run_backfill(
     written: list[tuple[str, str]] = []
     for start in range(0, len(pending), days_per_job):
         chunk = pending[start : start + days_per_job]
-        pred = _delivery_predicate(chunk)
+        pred = delivery_predicate(chunk)
         fact = tables.impression.filter(pred)
         lookups = {t: tables.lookup(t).filter(pred) for t in schemas.LOOKUP_TABLES}
         enriched = enrich(fact, lookups, specs, scope=SAME_DELIVERY, broadcast=broadcast, timezone=timezone)

@@ -20,7 +20,7 @@ from adstar.functions.text import normalized_country
 from adstar.functions.time import utc_date
 from adstar.operators.lines import line_columns, line_hash
 from adstar.operators.lookup import DAILY_LOOKUPS, DEFAULT_MAX_BROADCAST_BYTES, Lookup, measure
-from adstar.sources.sinks import overwrite_deliveries
+from adstar.sources.sinks import overwrite_deliveries, overwrite_delivery
 from adstar.sources.tables import Tables, catalog
 
 # Text of each lookup's fact key as reported (the raw fact value, not the mapped key).
@@ -480,33 +480,38 @@ VALIDATION_VIEW = [
 
 
 def run_validation(spark: SparkSession, source: str | Tables, output_root: str) -> None:
-    """Tag every impression with the rules it breaks and write it to the validated table.
+    """Write valid impressions to ``<root>/clean`` and the others, with reasons, to ``<root>/quarantine``.
 
-    One scan and one write: the table is partitioned by client and file_date, so a
-    rerun of a delivery replaces its clean and quarantined rows together, even when a
-    rerun leaves one of the two sides empty. ``clean_impressions`` and
-    ``quarantined_impressions`` are the two tables downstream jobs read.
+    Both tables carry all 105 columns and are partitioned by client and file_date. A rerun
+    of a delivery replaces its rows in both, also when one of them is left without any.
     """
     tagged = catalog(spark, source).impression.withColumn("reasons", validation_reasons())
-    ordered = tagged.select(*schemas.IMPRESSION_COLUMNS, "reasons", "client", "file_date")
-    overwrite_deliveries(ordered, output_root)
-
-
-def _validated(spark: SparkSession, output_root: str) -> DataFrame:
-    fact_schema = schemas.schema(schemas.FACT_TABLE).add("reasons", ArrayType(StringType()))
-    for name in schemas.DELIVERY_COLUMNS:
-        fact_schema = fact_schema.add(name, "string")
-    return spark.read.schema(fact_schema).parquet(output_root)
+    valid = F.size("reasons") == 0
+    sides = {
+        "clean": tagged.filter(valid).select(*schemas.IMPRESSION_COLUMNS, *schemas.DELIVERY_COLUMNS),
+        "quarantine": tagged.filter(~valid).select(*schemas.IMPRESSION_COLUMNS, "reasons", *schemas.DELIVERY_COLUMNS),
+    }
+    deliveries = tagged.groupBy(*schemas.DELIVERY_COLUMNS).agg(
+        F.count(F.when(valid, 1)).alias("clean"), F.count(F.when(~valid, 1)).alias("quarantine")
+    )
+    for side, rows in sides.items():
+        overwrite_deliveries(rows, f"{output_root}/{side}")
+    for day in deliveries.filter("clean = 0 OR quarantine = 0").collect():
+        for side, rows in sides.items():
+            if day[side] == 0:
+                empty = spark.createDataFrame([], rows.drop(*schemas.DELIVERY_COLUMNS).schema)
+                overwrite_delivery(empty, f"{output_root}/{side}", day["client"], day["file_date"])
 
 
 def clean_impressions(spark: SparkSession, output_root: str) -> DataFrame:
     """Rows that break no rule: the 105 impression columns, unchanged."""
-    return _validated(spark, output_root).filter(F.size("reasons") == 0).drop("reasons")
+    return spark.read.schema(schemas.schema(schemas.FACT_TABLE, with_delivery=True)).parquet(f"{output_root}/clean")
 
 
 def quarantined_impressions(spark: SparkSession, output_root: str) -> DataFrame:
     """Rows that break at least one rule, with the 105 columns and their reasons."""
-    return _validated(spark, output_root).filter(F.size("reasons") > 0)
+    fields = schemas.schema(schemas.FACT_TABLE, with_delivery=True).add("reasons", ArrayType(StringType()))
+    return spark.read.schema(fields).parquet(f"{output_root}/quarantine")
 
 
 def impression_validation_quarantine(spark: SparkSession, source: str | Tables, output_root: str | None = None) -> DataFrame:

@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstar import schemas
+from adstar.sources.escapes import escape_text, restore_text
 from adstar.sources.paths import delivery_path
 from adstar.sources.tables import Tables
 
 # Options under which the feed's CSV writer and reader agree on every value:
 # white space is kept as data, and null is written as a marker that cannot be
-# confused with an empty string.
+# confused with an empty string. ``escapedText`` is no option of Spark's: text is written
+# without line breaks or the null marker and restored when it is read.
 ROUND_TRIP_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
     "escape": '"',
+    "escapedText": "true",
 }
 
 
@@ -39,7 +42,8 @@ def read_csv(
     reader = spark.read.schema(schema).option("header", "true")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return restore_text(df, options)
 
 
 def read_csv_delivery(
@@ -66,9 +70,12 @@ def write_csv_deliveries(
     file holds exactly the declared columns in their declared order.
     """
     target = f"{root.rstrip('/')}/{table}"
+    options = {**ROUND_TRIP_OPTIONS, **(options or {})}
     ordered = df.select(*schemas.columns(table), *schemas.DELIVERY_COLUMNS)
+    if options["escapedText"] == "true":
+        ordered = escape_text(ordered)
     writer = ordered.write.mode("overwrite").partitionBy(*schemas.DELIVERY_COLUMNS)
-    for key, value in {**ROUND_TRIP_OPTIONS, **(options or {})}.items():
+    for key, value in options.items():
         writer = writer.option(key, value)
     writer.csv(target)
     return target

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from adstar import schemas
+from adstar.sources.escapes import restore_text
 
 
 class Tables:
@@ -56,7 +57,8 @@ class Tables:
             reader = self.spark.read
         if self.fmt == "csv":
             # Headed CSV delivery folders: <root>/<table>/client=<c>/file_date=<d>/.
-            return reader.option("header", "true").options(**self.options).csv(f"{self.root}/{name}")
+            df = reader.option("header", "true").options(**self.options).csv(f"{self.root}/{name}")
+            return restore_text(df, self.options)
         try:
             return reader.parquet(f"{self.root}/{name}.parquet")
         except AnalysisException:

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from adstar import schemas
+from adstar.functions.time import MICROS_PER_DAY
 from adstar.operators.lines import line_hash
-from adstar.operators.lookup import DAILY_LOOKUPS, SAME_DELIVERY, star_join
+from adstar.operators.lookup import DAILY_LOOKUPS, SAME_DELIVERY
 from adstar.operators.merge import VersionedTable
 from adstar.operators.sessions import THIRTY_MINUTES, local_sessions, stitch
-from adstar.plans.enrichment import add_time_parts
-from adstar.sources.tables import Tables
+from adstar.plans.enrichment import delivery_predicate, enrich
+from adstar.sources.tables import Tables, catalog
 from adstar.streaming.sinks import update_log_writer
 
 FIVE_MINUTES = 300_000_000
@@ -36,19 +37,42 @@ def _start(writer, checkpoint: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def enrichment_writer(source: str | Tables, output: str):
+    """``foreachBatch`` step: enrich one micro-batch and write it into its own folders.
+
+    The lookups are read anew for every batch, so a running stream sees the snapshots that
+    arrived since it started; only those of the batch's deliveries are read. Each
+    delivery's folder holds one subfolder per batch, which a replayed batch replaces.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        days = [tuple(r) for r in batch.select(*schemas.DELIVERY_COLUMNS).distinct().collect()]
+        if days:
+            tables = catalog(batch.sparkSession, source)
+            lookups = {t: tables.lookup(t).filter(delivery_predicate(days)) for t in schemas.LOOKUP_TABLES}
+            enriched = enrich(batch, lookups, DAILY_LOOKUPS, scope=SAME_DELIVERY).withColumn("batch_id", F.lit(batch_id))
+            (
+                enriched.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*schemas.DELIVERY_COLUMNS, "batch_id")
+                .parquet(output)
+            )
+        batch.unpersist()
+
+    return write
+
+
 def start_enrichment(
-    stream: DataFrame, tables: Tables, output: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, source: str | Tables, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Enrich each arriving delivery with its own lookup snapshots and append it, partitioned by day.
 
-    The lookups are static tables joined on (client, file_date, key); the Parquet file
-    sink commits each micro-batch once, so restarts neither lose nor duplicate rows.
+    ``source`` is the folder of the lookups, which must arrive before the impressions they
+    label. Restarts neither lose nor duplicate rows.
     """
-    lookups = {t: tables.lookup(t) for t in schemas.LOOKUP_TABLES}
-    enriched = add_time_parts(star_join(stream, lookups, DAILY_LOOKUPS, scope=SAME_DELIVERY))
-    enriched = enriched.select(*schemas.ENRICHED_COLUMNS, *schemas.DELIVERY_COLUMNS)
-    writer = enriched.writeStream.format("parquet").partitionBy("client", "file_date").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(output)
+    writer = stream.writeStream.foreachBatch(enrichment_writer(source, output))
+    return _start(writer, checkpoint, available_now).start()
 
 
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -94,34 +118,46 @@ def start_spend_totals(stream: DataFrame, log_root: str, checkpoint: str, availa
     return _start(writer, checkpoint, available_now).start()
 
 
-def late_drop_window_counts(stream: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Five-minute window counts per campaign; rows older than the watermark are dropped.
+def late_drop_window_counts(stream: DataFrame, allowance: str = "6 hours", delay: str = "30 hours") -> DataFrame:
+    """Five-minute window counts per campaign, without rows that arrive too late.
 
-    A window is emitted once the watermark (latest event time seen minus ``delay``)
-    passes its end, and rows arriving for windows already behind the watermark are
-    not counted. The query's progress reports how many rows the watermark dropped.
+    A delivery brings one day of events. A row is on time from ``allowance`` before that day
+    until its end and counts as an impression of its window. Older rows are dropped as late
+    and rows dated after the day as early; both are counted in the first window of their
+    delivery day, so that one wrong clock cannot move the watermark and drop other rows.
+    The watermark trails the newest event by ``delay``, which spans a whole delivery day and
+    the allowance; windows behind it leave the state, and a delivery that comes later still
+    is dropped whole.
     """
     ts = F.timestamp_micros("event_time")
+    day = F.timestamp_micros(F.unix_date(F.to_date("file_date")).cast("long") * F.lit(MICROS_PER_DAY))
+    late = ts < day - F.expr(f"INTERVAL {allowance}")
+    early = ts >= day + F.expr("INTERVAL 24 hours")
     return (
         stream.filter(F.col("event_time").isNotNull())
-        .withColumn("__ts", ts)
+        .withColumns({"__late": late, "__early": early, "__ts": F.when(late | early, day).otherwise(ts)})
         .withWatermark("__ts", delay)
         .groupBy("client", "campaign_id", F.window("__ts", "5 minutes"))
-        .agg(F.count(F.lit(1)).alias("impressions"))
+        .agg(
+            F.count(F.when(~F.col("__late") & ~F.col("__early"), 1)).alias("impressions"),
+            F.count(F.when(F.col("__late"), 1)).alias("dropped_late"),
+            F.count(F.when(F.col("__early"), 1)).alias("dropped_early"),
+        )
         .select(
             "client",
             "campaign_id",
             F.unix_micros(F.col("window.start")).alias("window_start"),
             "impressions",
+            "dropped_late",
+            "dropped_early",
         )
     )
 
 
-def start_late_drop_counts(
-    stream: DataFrame, output: str, checkpoint: str, delay: str = "6 hours", available_now: bool = True
-) -> StreamingQuery:
-    writer = late_drop_window_counts(stream, delay).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(output)
+def start_late_drop_counts(stream: DataFrame, log_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the counts of ``late_drop_window_counts`` up to date, those of open windows included."""
+    writer = late_drop_window_counts(stream).writeStream.outputMode("update").foreachBatch(update_log_writer(log_root))
+    return _start(writer, checkpoint, available_now).start()
 
 
 SESSION_STATE_SCHEMA = StructType(

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adstar import schemas
 from adstar.__main__ import main
 from adstar.functions.text import major_version
 from adstar.operators.components import connected_components
@@ -79,3 +80,36 @@ def test_the_daily_command_stops_before_an_incomplete_delivery(spark, sf0001, wo
     assert not os.path.exists(f"{workdir}/out")
     main([*run, "2026-03-10"])
     assert os.listdir(f"{workdir}/out") == ["client=orchard_mills"]
+
+
+def test_csv_text_with_line_breaks_and_null_markers_reads_back(spark, workdir):
+    from adstar.sources.csv import ROUND_TRIP_OPTIONS, read_csv_delivery, write_csv_deliveries
+    from adstar.sources.tables import Tables
+
+    texts = ["two\nlines", "cr\r\nlf", "\\N", "\\n", "\\b\\", "", " x ", 'a "b", c', None]
+    df = spark.createDataFrame([(i, t, "c", "2026-03-02") for i, t in enumerate(texts)], "city_id long, city string, client string, file_date string")
+    write_csv_deliveries(df, workdir, "cities")
+    one = read_csv_delivery(spark, workdir, "cities", "c", "2026-03-02", ROUND_TRIP_OPTIONS)
+    stacked = Tables(spark, workdir, fmt="csv", options=ROUND_TRIP_OPTIONS).lookup("cities")
+    for got in (one, stacked):
+        assert [r["city"] for r in got.orderBy("city_id").collect()] == texts
+
+
+def test_validation_rerun_replaces_both_tables(spark, workdir):
+    """Made-up delivery whose only broken row is mended in the second run."""
+    from adstar.plans.quality import clean_impressions, quarantined_impressions, run_validation
+    from adstar.sources.tables import Tables
+
+    def delivery(times):
+        rows = spark.createDataFrame([(t, "c", "2026-03-02") for t in times], "event_time long, client string, file_date string")
+        fields = schemas.schema("impression", with_delivery=True).fields
+        ids = {k: F.lit(1) for k in ("advertiser_id", "campaign_id", "placement_id")}
+        rows = rows.withColumns(ids)
+        return Tables(spark, frames={"impression": rows.select(
+            *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        )})
+
+    for times, clean, bad in (([5, None], 1, 1), ([5, 6], 2, 0), ([None], 0, 1)):
+        run_validation(spark, delivery(times), workdir)
+        assert clean_impressions(spark, workdir).count() == clean
+        assert quarantined_impressions(spark, workdir).count() == bad
