@@ -286,7 +286,7 @@ def enrichment_latest_labels(
 
 # Reference SQL (DuckDB dialect, one view per feed table) stating what the enrichment
 # queries return; the tests compare each query with it.
-_TIME_PARTS_SQL = """
+TIME_PARTS_SQL = """
     printf('%02d:%02d:%02d', (((f.event_time // 1000000) % 86400 + 86400) % 86400) // 3600,
            ((((f.event_time // 1000000) % 86400 + 86400) % 86400) % 3600) // 60,
            (((f.event_time // 1000000) % 86400 + 86400) % 86400) % 60) AS event_time_part,
@@ -297,7 +297,7 @@ _TIME_PARTS_SQL = """
 _VIEW_SELECT_SQL = """
     f.event_time, f.advertiser_id, f.campaign_id, f.ad_id, f.rendering_id, f.site_id_dcm,
     f.placement_id, f.state_region, f.browser_platform_id, f.operating_system_id,
-    f.designated_market_area_dma_id, f.city_id,""" + _TIME_PARTS_SQL + """,
+    f.designated_market_area_dma_id, f.city_id,""" + TIME_PARTS_SQL + """,
     adv.advertiser, cmp.campaign, ads.ad, cr.creative_id, cr.creative, st.site_dcm, pl.placement,
     sr.region, sr.state_region_full_name, br.browser_platform, os.operating_system,
     dma.designated_market_area_dma, ci.city"""
