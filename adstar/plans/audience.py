@@ -168,6 +168,9 @@ def campaign_overlap_approx(
     """
     imp = _users(spark, source).filter(F.col("campaign_id").isNotNull())
     sketch = bottom_k(imp, ["client", "campaign_id"], "user_id", summary_size)
+    summaries = run_folder(spark, "audience_summaries")  # written once, as they are joined three times
+    sketch.write.parquet(summaries)
+    sketch = spark.read.schema(sketch.schema).parquet(summaries)
     entries = sketch.select("client", "campaign_id", F.explode("hashes").alias("h"))
     pairs = (
         entries.alias("a")
@@ -254,8 +257,8 @@ def impression_sample(
     keep = F.when(F.col("user_id").isNotNull(), by_user).otherwise(F.rand(seed) < rate)
     sample = imp.filter(keep).select(*schemas.IMPRESSION_COLUMNS, "client", "file_date")
     root = output_root or run_folder(spark, "impression_sample")
-    # The sample is small, so one extra shuffle buys a few files per delivery.
-    overwrite_deliveries(sample, root, files_per_delivery=2)
+    # The sample is small, so one extra shuffle is cheap; it sizes files by their rows.
+    overwrite_deliveries(sample.hint("rebalance", F.col("client"), F.col("file_date")), root)
     out = spark.read.schema(schemas.schema(schemas.FACT_TABLE, with_delivery=True)).parquet(root)
     return out.select("user_id", "client", "file_date", "event_time", "advertiser_id", "campaign_id", "placement_id")
 

@@ -368,38 +368,53 @@ def lookup_label_conflicts(spark: SparkSession, source: str | Tables) -> DataFra
 
 
 def lookup_snapshot_changes(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """Entities added, removed or relabelled between consecutive snapshots of each lookup."""
+    """Entities added, removed or relabelled between consecutive snapshots of each lookup.
+
+    Every lookup is read once: the labels of all snapshots are written as one narrow table,
+    and neighbouring dates are compared from it.
+    """
     tables = catalog(spark, source)
     snaps = []
     for t, key in LOOKUP_KEY_COLUMN.items():
         labels = F.to_json(F.struct(*[F.col(c) for c in LOOKUP_LABELS[t]]))
         snaps.append(
-            tables.lookup(t)
-            .filter(F.col(key).isNotNull())
-            .select(F.lit(t).alias("lookup"), "client", "file_date", F.col(key).cast("string").alias("key_value"), labels.alias("l"))
+            tables.lookup(t).select(
+                F.lit(t).alias("lookup"), "client", "file_date", F.col(key).cast("string").alias("key_value"), labels.alias("l")
+            )
         )
     snap = (
         _union(snaps)
         .groupBy("lookup", "client", "file_date", "key_value")
         .agg(F.array_sort(F.collect_set("l")).alias("labels"))
     )
+    folder = run_folder(spark, "lookup_labels")
+    snap.write.parquet(folder)
+    snap = spark.read.schema(snap.schema).parquet(folder)
     days = Window.partitionBy("lookup", "client").orderBy("file_date")
     dates = (
-        _union([tables.lookup(t).select(F.lit(t).alias("lookup"), "client", "file_date") for t in LOOKUP_KEY_COLUMN])
+        snap.select("lookup", "client", "file_date")
         .distinct()
-        .withColumn("prev_date", F.lag("file_date").over(days))
-        .withColumn("next_date", F.lead("file_date").over(days))
+        .withColumns({"has_previous": F.lag("file_date").over(days).isNotNull(), "next_date": F.lead("file_date").over(days)})
+    )
+    listed = snap.filter(F.col("key_value").isNotNull()).join(dates, ["lookup", "client", "file_date"])
+    # Each snapshot speaks for its own date and, as the previous one, for the next.
+    sides = F.array(
+        F.when(F.col("has_previous"), F.struct("file_date", F.col("labels").alias("now"), F.lit(None).cast("array<string>").alias("before"))),
+        F.when(
+            F.col("next_date").isNotNull(),
+            F.struct(F.col("next_date").alias("file_date"), F.lit(None).cast("array<string>").alias("now"), F.col("labels").alias("before")),
+        ),
     )
-    cur = snap.join(dates.filter(F.col("prev_date").isNotNull()).select("lookup", "client", "file_date"), ["lookup", "client", "file_date"])
-    prev = (
-        snap.join(dates.filter(F.col("next_date").isNotNull()), ["lookup", "client", "file_date"])
-        .select("lookup", "client", F.col("next_date").alias("file_date"), "key_value", F.col("labels").alias("prev_labels"))
+    both = (
+        listed.select("lookup", "client", "key_value", F.explode(sides).alias("s"))
+        .filter(F.col("s").isNotNull())
+        .groupBy("lookup", "client", "s.file_date", "key_value")
+        .agg(F.max("s.now").alias("now"), F.max("s.before").alias("before"))
     )
-    both = cur.join(prev, ["lookup", "client", "file_date", "key_value"], "full_outer")
     change = (
-        F.when(F.col("prev_labels").isNull(), "added")
-        .when(F.col("labels").isNull(), "removed")
-        .when(F.col("labels") != F.col("prev_labels"), "relabelled")
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("now").isNull(), "removed")
+        .when(F.col("now") != F.col("before"), "relabelled")
     )
     return both.select("lookup", "client", "file_date", "key_value", change.alias("change")).filter(F.col("change").isNotNull())
 
