@@ -3,7 +3,8 @@
 Word counts cover every training document. The commonest words are the vocabulary of a small
 gated recurrent network; all other words share one class, within which they are weighted by
 their counts, so that every text has a proper probability. In each training round, every
-task learns from its own share of the documents and the results are averaged.
+task learns from its own share of the documents and the results are averaged. The rounds
+together take every training document once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ END = b" "
 """The token after a document's last word; no word can hold a space."""
 FREQUENT = 1 << 18
 """Words whose counts every task has at hand, at most; the counts of others are joined."""
-ROUNDS = 3
-SHARE = 32
-"""Each round learns from one in this many training documents, others each time."""
+ROUNDS = (1, 1, 2, 4, 8, 16)
+"""Parts of the training documents that each round learns from; together they are all documents.
+
+The first rounds are short, so that tasks start the long ones from weights that agree.
+"""
 FLUSH = 400_000
 BLOCKS = 32
 
@@ -132,9 +135,10 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id") -
     sizes[: len(vocabulary)] = [n for _, n in vocabulary]
     sizes[recurrent.RARE] = rare_tokens = tokens - int(sizes.sum())
     weights = recurrent.initial(sizes)
-    share = F.pmod(F.xxhash64("id", "text"), F.lit(SHARE))
-    for k in range(ROUNDS):
-        weights = train_round(rows.filter(F.col("learn") & (share == k)), weights, [w for w, _ in vocabulary])
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(sum(ROUNDS)))
+    for first, end in pairwise(accumulate(ROUNDS, initial=0)):
+        own = rows.filter(F.col("learn") & (part >= first) & (part < end))
+        weights = train_round(own, weights, [w for w, _ in vocabulary])
     shared = spark.sparkContext.broadcast((weights, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -242,6 +242,19 @@ def test_language_model(spark, empty):
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_every_training_document(docs, rows, monkeypatch):
+    learned, train = [], language_model.train_round
+
+    def noted(own, *others):
+        learned.extend(r.text for r in own.select("text").collect())
+        return train(own, *others)
+
+    monkeypatch.setattr(language_model, "train_round", noted)
+    language_model.score_documents(docs, F.col("doc_id") % 5 != 1)
+    key = lambda text: text or ""
+    assert sorted(map(key, learned)) == sorted(key(text) for k, text, *_ in rows if k % 5 != 1)
+
+
 def test_gradients_follow_the_loss():
     from adstar.llm import recurrent
 
