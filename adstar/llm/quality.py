@@ -65,10 +65,10 @@ def line_key(line: bytes) -> bytes:
 
 
 def measure(text: bytes | None) -> tuple:
-    """Counts of one text, its family, and its distinct lines: hash, words, words in all its copies.
+    """Counts of one text, its hash, and its distinct lines: hash, words, words in all its copies.
 
-    The family is the least hash of the document's words, which copies and nearly all near
-    copies share: many copies of one document must not turn its lines into boilerplate.
+    Only copies share the text's hash: many copies of one document must not turn its lines
+    into boilerplate.
     """
     text = text or b""
     found = words(text)
@@ -83,7 +83,7 @@ def measure(text: bytes | None) -> tuple:
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(found),
-        int(numbers(found).min().astype(np.int64)) if found else 0,
+        int(numbers([text]).astype(np.int64)[0]),
         distinct.astype(np.int64),
         sizes[first],
         sizes[first] * np.bincount(at, minlength=len(distinct)),
@@ -100,7 +100,7 @@ def row_key(id_column: str) -> F.Column:
 
 
 def measure_documents(docs: DataFrame, id_column: str, host: str) -> DataFrame:
-    """One row per document: id, host, the counts, the family and its lines."""
+    """One row per document: id, host, the counts, the text's hash and its lines."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,7 @@ def measure_documents(docs: DataFrame, id_column: str, host: str) -> DataFrame:
                     [batch.column(c) for c in ("_row", "_id", "row_key", "_host")]
                     + [pa.array(c, pa.int64()) for c in rows[:6]]
                     + [lists(list(c), pa.int64()) for c in rows[6:]],
-                    names=["_row", "_id", "row_key", "_host", *COUNTS, "family", *LINES],
+                    names=["_row", "_id", "row_key", "_host", *COUNTS, "text_key", *LINES],
                 )
 
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -121,7 +121,7 @@ def measure_documents(docs: DataFrame, id_column: str, host: str) -> DataFrame:
         F.col(host).cast("string").alias("_host"),
         "text",
     )
-    longs = ", ".join([*(f"{c} long" for c in (*COUNTS, "family")), *(f"{c} array<long>" for c in LINES)])
+    longs = ", ".join([*(f"{c} long" for c in (*COUNTS, "text_key")), *(f"{c} array<long>" for c in LINES)])
     return rows.mapInArrow(scan, f"_row long, _id {id_type}, row_key long, _host string, {longs}")
 
 
@@ -130,16 +130,16 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     ``n_removed`` (words in them), ``base_failed`` and ``kept``.
 
     A null or empty text has no words and fails. Documents without a host form one host.
-    Repeated rows are judged alike and count once among a line's documents, as do copies
-    and most near copies of a document. Other columns are dropped.
+    Repeated rows are judged alike and count once among a line's documents, as do exact
+    copies of a document; texts that differ count each. Other columns are dropped.
     """
     measured = written(measure_documents(docs, id_column, host), "measured")
     lines = measured.select(
-        "_row", F.coalesce("_host", F.lit("")).alias("_host"), "family", F.inline(F.arrays_zip(*LINES))
+        "_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_key", F.inline(F.arrays_zip(*LINES))
     ).filter(F.col("line_size") >= limits.line_words)
-    # Distinct families first, so that a line in very many documents is folded before it is counted.
+    # Distinct texts first, so that a line in very many documents is folded before it is counted.
     common = written(
-        lines.select("_host", "line", "family").distinct().groupBy("_host", "line").count()
+        lines.select("_host", "line", "text_key").distinct().groupBy("_host", "line").count()
         .filter(F.col("count") > limits.line_documents).select("_host", "line"),
         "boilerplate",
     )
@@ -153,7 +153,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     )
     left = F.col("n_words") - F.col("n_removed")
     return (
-        measured.drop(*LINES, "family")
+        measured.drop(*LINES, "text_key")
         .join(removed, "_row", "left")
         .withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
         .withColumn("base_failed", base_failed)

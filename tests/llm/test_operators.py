@@ -131,6 +131,17 @@ def test_quality_counts_and_boilerplate(spark, docs, rows, empty):
     assert (kept.n_chars == kept.text.str.len()).all()
 
 
+def test_boilerplate_counts_every_distinct_document(spark):
+    # Made-up pages that share all words but one: each is a document of its own, copies are not.
+    notice = "all rights reserved by the owner"
+    page = lambda host, k: f"{notice}\n{' '.join(f'{host}{i}' for i in range(30))} own{chr(97 + k)}"
+    pages = [(k, page("a", k), "a") for k in range(12)] + [(100 + k, page("b", k % 4), "b") for k in range(30)]
+    limits = quality.Limits(line_documents=10, least_words=10)
+    found = quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string"), limits=limits)
+    removed = {r.doc_id: r.n_removed for r in found.collect()}
+    assert removed == {k: 6 if source == "a" else 0 for k, _, source in pages}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, empty):
     for size in (2, 5):
         found = near_duplicates.group_documents(docs, size=size).toPandas().set_index("doc_id")
