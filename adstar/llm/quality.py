@@ -27,6 +27,10 @@ class Limits:
 
     line_documents: int = 100
     """A line found in more documents of one host is removed."""
+    host_share: float = 0.5
+    """On a smaller host, so is one found in a larger share of its documents,"""
+    least_documents: int = 5
+    """if these are more than so many; a few near copies are no boilerplate."""
     line_words: int = 4
     """Shorter lines are never removed; chance repeats them."""
     left_share: float = 0.3
@@ -137,12 +141,15 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     lines = measured.select(
         "_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_key", F.inline(F.arrays_zip(*LINES))
     ).filter(F.col("line_size") >= limits.line_words)
-    # Distinct texts first, so that a line in very many documents is folded before it is counted.
-    common = written(
-        lines.select("_host", "line", "text_key").distinct().groupBy("_host", "line").count()
-        .filter(F.col("count") > limits.line_documents).select("_host", "line"),
-        "boilerplate",
+    hosts = written(
+        measured.select(F.coalesce("_host", F.lit("")).alias("_host"), "text_key").distinct().groupBy("_host").agg(F.count("*").alias("texts")),
+        "hosts",
     )
+    limit = F.least(F.lit(limits.line_documents), F.greatest(F.lit(limits.least_documents), limits.host_share * F.col("texts")))
+    # Distinct texts first, so that a line in very many documents is folded before it is counted.
+    counts = lines.select("_host", "line", "text_key").distinct().groupBy("_host", "line").count()
+    counts = counts.filter(F.col("count") > min(limits.line_documents, limits.least_documents))
+    common = written(join_sized(counts, hosts, "_host", "inner").filter(F.col("count") > limit).select("_host", "line"), "boilerplate")
     removed = (
         join_sized(lines, common, ["_host", "line"], "inner")
         .groupBy("_row")

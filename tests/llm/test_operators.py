@@ -142,6 +142,17 @@ def test_boilerplate_counts_every_distinct_document(spark):
     assert removed == {k: 6 if source == "a" else 0 for k, _, source in pages}
 
 
+def test_small_hosts_lose_their_common_footer(spark):
+    # Made-up pages: a footer on all pages of a small host, and on a few of another one.
+    footer = "read our terms before you go on"
+    page = lambda k, footed: " ".join(f"{chr(97 + k)}{i}" for i in range(30)) + (f"\n{footer}" if footed else "")
+    pages = [(k, page(k, True), "small") for k in range(8)] + [(100 + k, page(k, k < 7), "other") for k in range(20)]
+    found = quality.judge_documents(
+        spark.createDataFrame(pages, "doc_id long, text string, source string"), limits=quality.Limits(least_words=10)
+    )
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {k: 7 if source == "small" else 0 for k, _, source in pages}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, empty):
     for size in (2, 5):
         found = near_duplicates.group_documents(docs, size=size).toPandas().set_index("doc_id")
