@@ -23,8 +23,10 @@ adaptive execution splits skewed fact keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,6 +181,16 @@ def measure(prepared: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
     return {r["lookup"]: (int(r["rows"]), int(r["bytes"])) for r in union.collect()}
 
 
+def _composite(names: Iterable[str]) -> Column:
+    """Several key columns as one value.
+
+    Where client and file_date are folders, comparing them column by column invites dynamic
+    partition pruning, which copies the joins so far into every further lookup's filter:
+    planning time then doubles with each join. One value that also holds the id is left alone.
+    """
+    return F.struct(*(F.col(name).alias(f"k{i}") for i, name in enumerate(names)))
+
+
 def star_join(
     fact: DataFrame,
     lookups: Mapping[str, DataFrame],
@@ -212,14 +224,14 @@ def star_join(
     out = fact.select("*", *[e.alias(n) for n, e in key_exprs.items()])
     for spec in specs:
         tag = _tag(spec)
-        cond = None
-        for i in range(len(spec.fact_key)):
-            term = F.col(f"__f{i}_{tag}") == F.col(f"__k{i}_{tag}")
-            cond = term if cond is None else cond & term
-        if scope == SAME_DELIVERY:
-            cond = cond & (F.col("client") == F.col(f"__client_{tag}")) & (F.col("file_date") == F.col(f"__date_{tag}"))
-        elif scope == LATEST_LISTING:
-            cond = cond & (F.col("client") == F.col(f"__client_{tag}"))
+        pairs = [(f"__f{i}_{tag}", f"__k{i}_{tag}") for i in range(len(spec.fact_key))]
+        if scope == SINGLE_SNAPSHOT:
+            cond = reduce(and_, [F.col(f) == F.col(k) for f, k in pairs])
+        else:
+            pairs.append(("client", f"__client_{tag}"))
+            if scope == SAME_DELIVERY:
+                pairs.append(("file_date", f"__date_{tag}"))
+            cond = _composite(f for f, _ in pairs) == _composite(k for _, k in pairs)
         side = prepared[tag]
         side = F.broadcast(side) if use_broadcast[tag] else side
         out = out.join(side, cond, "left")
