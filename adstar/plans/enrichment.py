@@ -294,7 +294,7 @@ TIME_PARTS_SQL = """
     CAST(DATE '1970-01-01' + CAST(floor((f.event_time // 1000000) / 86400.0) AS INTEGER) AS VARCHAR)
         AS event_date_part"""
 
-_VIEW_SELECT_SQL = """
+VIEW_SELECT_SQL = """
     f.event_time, f.advertiser_id, f.campaign_id, f.ad_id, f.rendering_id, f.site_id_dcm,
     f.placement_id, f.state_region, f.browser_platform_id, f.operating_system_id,
     f.designated_market_area_dma_id, f.city_id,""" + TIME_PARTS_SQL + """,
@@ -308,19 +308,15 @@ _OS_KEY_SQL = (
 )
 
 
-def _lookup_joins_sql(scope_cond: str, states_cond: str | None = None, latest: bool = False) -> str:
+def lookup_joins_sql(scope_cond: str, states_cond: str | None = None, wrap: str = "{body}") -> str:
     """LEFT JOINs of the eleven lookups; ``scope_cond`` relates lookup alias {a} to fact f.
 
-    With ``latest``, each lookup keeps only the client's latest file_date listing a key.
+    ``wrap`` is a query around each lookup's own, ``{body}``.
     """
     states_cond = states_cond or "sr.k = f.state_region"
 
     def j(alias: str, body: str, cond: str) -> str:
-        if latest:
-            body = (
-                f"SELECT * FROM ({body}) WHERE k IS NOT NULL "
-                "QUALIFY file_date = max(file_date) OVER (PARTITION BY client, k)"
-            )
+        body = wrap.format(body=body)
         return f"LEFT JOIN ({body}) {alias} ON {cond} AND {scope_cond.format(a=alias)}"
 
     return "\n".join(
@@ -356,25 +352,28 @@ _SAME_DELIVERY_SQL = "{a}.client = f.client AND {a}.file_date = f.file_date"
 NEWEST_DELIVERY_SQL = "(SELECT client, file_date FROM impression ORDER BY file_date DESC, client LIMIT 1)"
 
 DAILY_ENRICHMENT_SQL = f"""
-SELECT {_VIEW_SELECT_SQL}
+SELECT {VIEW_SELECT_SQL}
 FROM (SELECT i.* FROM impression i JOIN {NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
-{_lookup_joins_sql(_SAME_DELIVERY_SQL)}
+{lookup_joins_sql(_SAME_DELIVERY_SQL)}
 """
 
 COUNTRY_AWARE_ENRICHMENT_SQL = f"""
-SELECT f.country_code, {_VIEW_SELECT_SQL}
+SELECT f.country_code, {VIEW_SELECT_SQL}
 FROM (SELECT i.* FROM impression i JOIN {NEWEST_DELIVERY_SQL} d USING (client, file_date)) f
-{_lookup_joins_sql(_SAME_DELIVERY_SQL, "sr.cc = f.country_code AND sr.sub = f.state_region")}
+{lookup_joins_sql(_SAME_DELIVERY_SQL, "sr.cc = f.country_code AND sr.sub = f.state_region")}
 """
 
 BACKFILL_ENRICHMENT_SQL = f"""
-SELECT f.client, f.file_date, {_VIEW_SELECT_SQL}
+SELECT f.client, f.file_date, {VIEW_SELECT_SQL}
 FROM impression f
-{_lookup_joins_sql(_SAME_DELIVERY_SQL)}
+{lookup_joins_sql(_SAME_DELIVERY_SQL)}
 """
 
+_LATEST_LISTING_SQL = (
+    "SELECT * FROM ({body}) WHERE k IS NOT NULL QUALIFY file_date = max(file_date) OVER (PARTITION BY client, k)"
+)
 LATEST_LABELS_SQL = f"""
-SELECT f.client, f.file_date, {_VIEW_SELECT_SQL}
+SELECT f.client, f.file_date, {VIEW_SELECT_SQL}
 FROM impression f
-{_lookup_joins_sql("{a}.client = f.client", latest=True)}
+{lookup_joins_sql("{a}.client = f.client", wrap=_LATEST_LISTING_SQL)}
 """
