@@ -1,9 +1,9 @@
 """Text quality from hashed word n-grams: logistic regression learned online.
 
 Words and pairs of words are hashed into a fixed number of weights, so the model has the same
-size whatever the corpus. Shards of the labelled documents are learned from in parallel by
-follow-the-regularised-leader updates, which give every weight a step of its own, and their
-weights are averaged. A score is a sparse dot product and needs no shuffle.
+size whatever the corpus. Shards of the labelled documents, of which a bounded number is
+used, are learned from in parallel by follow-the-regularised-leader updates, which give every
+weight a step of its own, and their weights are averaged. A score is a sparse dot product and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from adstar.llm.words import MIX, numbers, raw, scramble
 
 BITS = 18
 """The model has 2^18 weights."""
+MOST_LABELLED = 60_000
+"""Labelled documents that a model learns from at most, chosen by a hash of their id."""
 SHARD = 20_000
 """Labelled documents that one shard learns from, on average."""
 PASSES = 3
@@ -65,17 +67,27 @@ def learn(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.nd
     return current(z, n)
 
 
-def train(labelled: DataFrame, shard: int = SHARD) -> np.ndarray:
-    """The model's weights, learned from every row of ``labelled`` (text, label 0 or 1).
+def labelled_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", most: int = MOST_LABELLED) -> DataFrame:
+    """``docs`` with a label from ``labels`` (id, label), for at most ``most`` labels.
+
+    The chosen labels are few enough to be sent to every executor, so only their texts move.
+    """
+    known = labels.filter(F.col("label").isNotNull()).select(id_column, "label")
+    chosen = known.orderBy(F.xxhash64(id_column), id_column, "label").limit(most)
+    return docs.select(id_column, "text").join(F.broadcast(chosen), id_column)
+
+
+def train(labelled: DataFrame, shard: int = SHARD, id_column: str = "doc_id") -> np.ndarray:
+    """The model's weights, learned from every row of ``labelled`` (id, text, label 0 or 1).
 
     Rows without label are left out; a null text counts as empty, and a repeated row counts
     each time. Without any row all weights are zero and every text scores 0.5.
     """
-    rows = labelled.filter(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"))
+    rows = labelled.filter(F.col("label").isNotNull()).select(id_column, "text", F.col("label").cast("int").alias("label"))
     shards = rows.count() // shard + 1
     # A fixed order within fixed shards: a repeated task learns the same weights.
-    digest = F.xxhash64("text", "label")
-    dealt = rows.repartition(shards, digest).sortWithinPartitions(F.xxhash64(digest), "text", "label")
+    digest = F.xxhash64(id_column, "text")
+    dealt = rows.repartition(shards, digest).sortWithinPartitions(F.xxhash64(digest), "text", "label").select("text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [
@@ -119,5 +131,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    scored = score(docs, train(docs.join(labels, "doc_id")))
+    scored = score(docs, train(labelled_documents(docs, labels)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -64,7 +64,7 @@ def test_updates_follow_their_formula():
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (3, " "), (4, "\x00"), (5, "word " * 100_000), (6, "twice"), (6, "twice"), (None, "no id")]
     docs = spark.createDataFrame([(i, t, "a", "b") for i, t in texts], "doc_id long, text string, score string, label string")
-    weights = Q.train(spark.createDataFrame([*made_up(50), (99, None, 1), (98, "no label", None)], "doc_id long, text string, label int"))
+    weights = Q.train(spark.createDataFrame([*made_up(50), (99, None, 1), (98, "no label", None), (None, "no id", 0)], "doc_id long, text string, label int"))
     rows = Q.score(docs, weights).collect()
     assert len(rows) == len(texts) and all(0 <= r["score"] <= 1 for r in rows)
     assert len({r["score"] for r in rows if r["doc_id"] in (1, 2, 3)}) == 1
@@ -72,11 +72,17 @@ def test_odd_rows(spark):
 
 
 def test_without_labels_every_text_scores_one_half(spark):
-    none = spark.createDataFrame([], "text string, label int")
+    none = spark.createDataFrame([], "doc_id long, text string, label int")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert [r["score"] for r in Q.score(docs, Q.train(none)).collect()] == [0.5]
 
 
+def test_number_of_labels_is_bounded(spark):
+    df = spark.createDataFrame(made_up(90), "doc_id long, text string, label int")
+    chosen = [sorted(map(tuple, Q.labelled_documents(df.repartition(k).drop("label"), df.repartition(k), most=40).collect())) for k in (1, 4)]
+    assert len(chosen[0]) == 40 and chosen[0] == chosen[1]
+
+
 def test_labelled_documents(spark, sf001):
     """Low-quality documents of the sample tables score below the others."""
     scored = Q.quality_scores(spark, sf001).filter("held_out").join(read(spark, sf001, "labels"), "doc_id").filter(F.col("quality").isNotNull())
