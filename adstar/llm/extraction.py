@@ -40,18 +40,22 @@ ASIDE_NAMES = frozenset(
     "reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 """Words in a class, id or role that say the same."""
+WRAPPER_SHARE = 0.8
+"""An element with more of the page's words is a wrapper, whatever its names say."""
 DEFAULT_COST = 0.1
 WORDS_AFTER = 3.0
 """A tag of the surroundings costs this many times the words that usually follow it."""
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(tag key, text, inside an aside element, inside a marked element) in page order.
+def events(page: str, wrappers: frozenset[int] = frozenset()) -> Iterator[tuple[str, str, int, bool]]:
+    """(tag key, text, aside, inside a marked element) in page order.
 
-    The key is empty for text; text is a space where a tag separates blocks.
+    The key is empty for text; text is a space where a tag separates blocks. ``aside`` is 0
+    outside aside elements, -1 in one known by its tag and else the number of the outermost
+    one known by its names; those numbered in ``wrappers`` are none.
     """
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    for m in _TOKEN.finditer(page):
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    for number, m in enumerate(_TOKEN.finditer(page), 1):
         _, aside, marked = stack[-1]
         if m["text"]:
             yield "", html.unescape(m["text"]), aside, marked
@@ -66,9 +70,13 @@ def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 yield "/" + tag, gap, aside, marked
                 continue
             names = {x for a in _ATTRIBUTE.findall(m["rest"]) for x in re.split("[^a-z]+", a.lower())} if "=" in m["rest"] else set()
-            beside = tag in ASIDE or tag == "header" and not marked or tag != "body" and bool(names & ASIDE_NAMES)
+            if tag in ASIDE or tag == "header" and not marked:
+                beside = -1
+            else:
+                beside = number if tag != "body" and number not in wrappers and names & ASIDE_NAMES else 0
             # A marked element ends asides that were left open before it.
-            beside = beside or aside and tag not in MARKED
+            if aside and tag not in MARKED:
+                beside = aside
             marks = not beside and (marked or tag in MARKED)
             yield tag, gap, beside, marks
             if tag not in VOID and not m["rest"].endswith("/"):
@@ -77,6 +85,25 @@ def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             yield "", " " if m["dead"] else "", aside, marked
 
 
+def page_events(page: str) -> list[tuple[str, str, int, bool]]:
+    """The events of a page, elements around nearly all of its words not taken for asides.
+
+    ``<div class="content has-sidebar">`` names what stands beside the text it holds.
+    """
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        found = list(events(page, wrappers))
+        words: Counter = Counter()
+        for key, text, aside, _ in found:
+            if not key:
+                words[aside] += len(text.split())
+        most = WRAPPER_SHARE * (words.total() - words[-1])
+        new = {aside for aside, n in words.items() if aside > 0 and n > most}
+        if not new:
+            return found
+        wrappers |= new
+
+
 def tag_counts(page: str) -> Counter:
     """(key, inside) -> tags, (key, None) -> words that follow them outside. Only of labelled pages."""
     counts: Counter = Counter()
@@ -125,10 +152,10 @@ def learn_costs(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """Text of the best region; white space, also between blocks, is one space.
 
-    Aside elements count as nothing. On a page that marks its main text, words outside the
+    Aside elements count as nothing, unless they hold nearly all of the page. On a page that marks its main text, words outside the
     mark count against a region.
     """
-    found = list(events(page or ""))
+    found = page_events(page or "")
     outside = -1 if any(marked and text.strip() for key, text, _, marked in found if not key) else 1
     best, best_span = 0.0, (0, 0)
     score, start = 0.0, 0
