@@ -103,7 +103,7 @@ def pack_documents(
             kind = batch.column(id_column).type
             found = []
             for doc, text in zip(batch.column(id_column).to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(encoder.encode(text), np.uint32(END)).astype("<u4").tobytes()
+                ids = np.append(encoder.encode(text, special=True), np.uint32(END)).astype("<u4").tobytes()
                 start = 0
                 for length in cut(len(ids) // 4, capacity, shortest):
                     found += bins.add((doc, start, ids[4 * start : 4 * (start + length)], len(ids) // 4), length)

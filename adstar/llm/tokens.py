@@ -27,20 +27,26 @@ class ByteTokenizer:
     def __init__(self, folder: str, name: str = "byte_bpe_50k"):
         with open(f"{folder}/{name}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.fast = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.exact = Tokenizer.from_file(f"{folder}/{name}.json")
-        self.exact.encode_special_tokens = True
+        special = {t.content: k for k, t in self.exact.get_added_tokens_decoder().items() if t.special}
+        self.fast = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.byte_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.byte_lengths[rank] = len(token)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids; together the tokens spell the text's UTF-8 bytes exactly."""
+    def encode(self, text: str | None, special: bool = False) -> np.ndarray:
+        """Token ids; together the tokens spell the text's UTF-8 bytes exactly.
+
+        With ``special``, the strings of special tokens get the ids of these tokens, as the
+        tokenizer does by default; otherwise they are text like any other.
+        """
         if not text:
             return np.empty(0, np.uint32)
         if _LONG_BLANK.search(text):
+            self.exact.encode_special_tokens = not special
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.array(self.fast.encode_ordinary(text), np.uint32)
+        ids = self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
+        return np.array(ids, np.uint32)
 
 
 @lru_cache(maxsize=2)
