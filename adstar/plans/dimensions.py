@@ -146,10 +146,32 @@ def merge_campaign_day(history: DataFrame, day_rows: DataFrame, file_date: str)
     return untouched.unionByName(closed).unionByName(merged)
 
 
+def rebuild_late_clients(table: VersionedTable, campaigns: DataFrame) -> None:
+    """Rebuild the history of clients that deliver a day older than one already merged.
+
+    Such a day may split or join versions in the middle of the history, which no merge of
+    the day alone can tell. ``campaigns`` must hold all snapshots of these clients.
+    """
+    newest: dict[str, str] = {}
+    for note in table.applied():
+        date, _, client = note.partition("/")
+        newest[client] = max(newest.get(client, ""), date)
+    pending = [(day, client) for day, clients in pending_deliveries(table, campaigns) for client in clients]
+    late = sorted({client for day, client in pending if day < newest.get(client, "")})
+    if late:
+        own = F.col("client").isin(late)
+        rebuilt = rebuild_campaign_history(campaigns.filter(own)).select(*CAMPAIGN_HISTORY_SCHEMA.fieldNames())
+        table.commit(table.current().filter(~own).unionByName(rebuilt), [delivery_note(c, day) for day, c in pending if c in late])
+
+
 def campaign_history_scd2(spark: SparkSession, source: str | Tables, output_root: str | None = None) -> DataFrame:
-    """Versioned campaign dimension with validity ranges, merged day by day from the snapshots."""
+    """Versioned campaign dimension with validity ranges, merged day by day from the snapshots.
+
+    However late a day arrives, the table equals a rebuild from all days.
+    """
     campaigns = catalog(spark, source).lookup("campaigns")
     table = VersionedTable(spark, output_root or run_folder(spark, "campaign_history"), CAMPAIGN_HISTORY_SCHEMA)
+    rebuild_late_clients(table, campaigns)
     _replay(table, campaigns, merge_campaign_day)
     return table.current()
 

@@ -37,6 +37,14 @@ def test_campaign_history_merge_equals_rebuild_and_is_idempotent(spark, sf001, w
     assert _rows(again) == merged
 
 
+def test_campaign_history_takes_in_a_late_day(spark, sf0001, workdir):
+    campaigns = Tables(spark, sf0001).lookup("campaigns").filter(F.col("file_date") <= "2026-03-06")
+    late = (F.col("client") == "bluefin_labs") & F.col("file_date").isin("2026-03-03", "2026-03-05")
+    for part in (campaigns.filter(~late), campaigns):
+        history = M.campaign_history_scd2(spark, Tables(spark, frames={"campaigns": part}), output_root=workdir)
+        assert _rows(history) == _rows(M.rebuild_campaign_history(part).select(*history.columns))
+
+
 def test_placement_upsert_reapplying_a_day_changes_nothing(spark, sf001, workdir):
     placements = Tables(spark, sf001).lookup("placements")
     current = M.placement_dimension_upsert(spark, sf001, output_root=workdir)
