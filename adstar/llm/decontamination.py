@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm.tables import read
+from adstar.llm.tables import numbered, read
 from adstar.llm.words import LOWER, raw, shingles
 
 WINDOW = 13
 """Words of one window; an item with fewer words is a single window."""
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 """Benchmark text sent to executors at once; a larger benchmark is searched in several blocks."""
 
 # Letters, digits and everything beyond ASCII belong to words; upper case becomes lower case.
@@ -33,21 +33,27 @@ def normal_words(text: bytes | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Every window of the benchmark items, by length, as word numbers behind 64-bit hashes."""
+    """Every window of the benchmark items: by length, sorted 64-bit hashes with the windows' places."""
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        by_length: dict[int, dict[bytes, set[str]]] = {}
+        self.items: list[str | None] = []
+        texts, found, at = [np.empty(0, np.uint32)], {}, 0
         for item, text in items:
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in normal_words(text)], np.int64)
-            size = min(window, len(ids))
-            for k in range(len(ids) - size + 1 if size else 0):
-                by_length.setdefault(size, {}).setdefault(ids[k : k + size].tobytes(), set()).update([item] if item is not None else [])
-        self.windows = by_length
-        self.hashes = {
-            size: np.unique(np.concatenate([shingles(np.frombuffer(w, np.int64).astype(np.uint64), size) for w in found]))
-            for size, found in by_length.items()
-        }
+            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in normal_words(text)], np.uint32)
+            if len(ids):
+                size = min(window, len(ids))
+                hashes, first = np.unique(shingles(ids.astype(np.uint64), size), return_index=True)
+                found.setdefault(size, []).append((hashes, first + at, np.full(len(first), len(self.items), np.int32)))
+                self.items.append(item)
+                texts.append(ids)
+                at += len(ids)
+        self.words = np.concatenate(texts)
+        self.windows = {}
+        for size, parts in found.items():
+            hashes, starts, owners = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(hashes)
+            self.windows[size] = hashes[order], starts[order], owners[order]
 
     def search(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, merged [start, end) word spans of all occurrences, and their items."""
@@ -58,19 +64,20 @@ class WindowSet:
         ids = np.fromiter(map(get, found, repeat(0)), np.int64, len(found))
         # Only runs of benchmark words can hold a window.
         edges = np.flatnonzero(np.diff(np.concatenate([[0], ids > 0, [0]]).astype(np.int8)))
-        spans, items = [], set()
+        spans, owners = [], set()
         for start, end in edges.reshape(-1, 2):
-            for size, hashes in self.hashes.items():
+            for size, (hashes, starts, items) in self.windows.items():
                 if end - start < size:
                     continue
                 run = shingles(ids[start:end].astype(np.uint64), size)
-                at = np.minimum(np.searchsorted(hashes, run), len(hashes) - 1)
-                for k in np.flatnonzero(hashes[at] == run) + start:
-                    named = self.windows[size].get(ids[k : k + size].tobytes())
-                    if named is not None:
+                first = np.searchsorted(hashes, run)
+                hits = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == run)
+                for k, low, high in zip(hits + start, first[hits], np.searchsorted(hashes, run[hits], "right"), strict=True):
+                    same = (self.words[starts[low:high, None] + np.arange(size)] == ids[k : k + size]).all(1)
+                    if same.any():
                         spans.append((int(k), int(k) + size))
-                        items |= named
-        return len(found), merged(spans), items
+                        owners.update(items[low:high][same].tolist())
+        return len(found), merged(spans), {self.items[k] for k in owners} - {None}
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,10 +111,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     def hits(rows: DataFrame, block: int) -> DataFrame:
         own = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else benchmark
         items = [(r[0], r[1] and bytes(r[1])) for r in own.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).collect()]
-        shared = spark.sparkContext.broadcast(items)
+        shared = spark.sparkContext.broadcast(WindowSet(items, window))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = WindowSet(shared.value, window)
+            known = shared.value
             for batch in batches:
                 found = [known.search(t) for t in raw(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
@@ -167,5 +174,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    return find_benchmark(docs, benchmark).filter(~contaminated()).select(*docs.columns)
+    """``docs`` without the contaminated ones, all columns as they were.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    rows = numbered(docs)
+    return find_benchmark(rows, benchmark).filter(~contaminated()).select(*rows.columns).toDF(*docs.columns)

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm.tables import read
+from adstar.llm.tables import numbered, read, with_text
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 """In the order in which spans with one start are listed. The patterns find the first four."""
@@ -33,6 +33,8 @@ _CANDIDATE = (
     r"|(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{12,}+|\+?+\(?+[0-9](?:[ ().-]{0,2}+[0-9]){6,}+)"
 )
 _SPAN = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 256
+"""Matches placed together: adding to one long list would copy it for every match."""
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -45,8 +47,17 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    return F.filter(F.aggregate(pieces, begin, step)["found"], lambda s: s["value"].isNotNull())
+    def place(all_pieces: Column) -> Column:
+        def block(done: Column, k: Column) -> Column:
+            begin = F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(_SPAN).alias("found"))
+            return F.concat(done, F.array(F.aggregate(F.slice(all_pieces, k, F.lit(BLOCK)), begin, step)))
+
+        nothing = F.array(F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found")))
+        return F.aggregate(F.sequence(F.lit(1), F.size(all_pieces), F.lit(BLOCK)), nothing, block)
+
+    # Inside the lambda the pieces are found once, not once for each block.
+    blocks = F.transform(F.array(pieces), place)[0]
+    return F.filter(F.flatten(F.transform(blocks, lambda b: b["found"])), lambda s: s["value"].isNotNull())
 
 
 def digits(value: Column) -> Column:
@@ -234,18 +245,32 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def masked(docs: DataFrame, weights: dict[tuple[str, str], float] | None = None) -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind in angle brackets."""
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substr("text", state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", begin, step, lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1, F.length("text"))))
-    return (
-        find_personal_data(docs, weights)
-        .withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
-    )
+    """``docs`` with every span of personal data replaced by its kind in angle brackets.
+
+    A column ``n_chars`` follows the text; all others stay as they are, whatever their names.
+    Null and empty texts stay, and repeated rows get equal results.
+    """
+
+    def block(done: Column, k: Column) -> Column:
+        """Mask a block of spans in the part of the text that reaches to their last end."""
+        own, begin = F.slice("spans", k, F.lit(BLOCK)), F.element_at(done, -1)["at"]
+
+        def mask(part: Column) -> Column:
+            def step(state: Column, s: Column) -> Column:
+                gap = F.substr(part, state["at"] - begin + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+                mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+                return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
+
+            return F.aggregate(own, F.struct(begin.alias("at"), F.lit("").alias("out")), step)
+
+        last = F.array_max(F.transform(own, lambda s: s["end"]))
+        return F.concat(done, F.transform(F.array(F.substr("text", begin + 1, F.greatest(last - begin, F.lit(0)))), mask))
+
+    def join(done: Column) -> Column:
+        return F.concat(F.array_join(done["out"], ""), F.substr("text", F.element_at(done, -1)["at"] + 1, F.length("text")))
+
+    nothing = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("out")))
+    clean = F.aggregate(F.sequence(F.lit(1), F.size("spans"), F.lit(BLOCK)), nothing, block, join)
+    rows = numbered(docs)
+    found = find_personal_data(rows, weights).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
+    return with_text(found.select(*rows.columns).toDF(*docs.columns), F.col("text"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm.tables import join_sized, read, written
+from adstar.llm.tables import join_sized, read, with_text, written
 from adstar.llm.words import LOWER, lists, numbers, raw, words
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,7 +32,7 @@ class Limits:
     least_documents: int = 5
     """if these are more than so many; a few near copies are no boilerplate."""
     line_words: int = 4
-    """Shorter lines are never removed; chance repeats them."""
+    """Shorter lines, which chance repeats, must reach the share of a host of any size."""
     left_share: float = 0.3
     """A document that keeps a smaller share of its words is rejected."""
     least_words: int = 50
@@ -140,14 +140,15 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     measured = written(measure_documents(docs, id_column, host), "measured")
     lines = measured.select(
         "_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_key", F.inline(F.arrays_zip(*LINES))
-    ).filter(F.col("line_size") >= limits.line_words)
+    )
     hosts = written(
         measured.select(F.coalesce("_host", F.lit("")).alias("_host"), "text_key").distinct().groupBy("_host").agg(F.count("*").alias("texts")),
         "hosts",
     )
-    limit = F.least(F.lit(limits.line_documents), F.greatest(F.lit(limits.least_documents), limits.host_share * F.col("texts")))
+    share = F.greatest(F.lit(limits.least_documents), limits.host_share * F.col("texts"))
+    limit = F.when(F.col("line_size") < limits.line_words, share).otherwise(F.least(F.lit(limits.line_documents), share))
     # Distinct texts first, so that a line in very many documents is folded before it is counted.
-    counts = lines.select("_host", "line", "text_key").distinct().groupBy("_host", "line").count()
+    counts = lines.select("_host", "line", "line_size", "text_key").distinct().groupBy("_host", "line", "line_size").count()
     counts = counts.filter(F.col("count") > min(limits.line_documents, limits.least_documents))
     common = written(join_sized(counts, hosts, "_host", "inner").filter(F.col("count") > limit).select("_host", "line"), "boilerplate")
     removed = (
@@ -172,22 +173,20 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
 def without_boilerplate(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """``docs`` without rejected documents and, in the others, without boilerplate lines.
 
-    ``n_chars`` follows the text. Rows with the same id and text share one verdict.
+    A column ``n_chars`` follows the text; all others stay as they are, whatever their names.
+    Rows with the same id and text share one verdict; a null or empty text is rejected.
     """
     judged = judge_documents(docs, host, limits).filter(~F.col("kept") | (F.col("n_removed") > 0))
-    changed = written(judged.select("row_key", "kept", "boilerplate").dropDuplicates(["row_key"]), "changed")
+    judged = judged.select(*(F.col(c).alias(f"_{c}") for c in ("row_key", "kept", "boilerplate")))
+    changed = written(judged.dropDuplicates(["_row_key"]), "changed")
 
     @F.pandas_udf("string")
     def remove(texts: pd.Series, lines: pd.Series) -> pd.Series:
         return pd.Series([drop_lines(t, b) if b is not None else t for t, b in zip(texts, lines, strict=True)])
 
-    joined = join_sized(docs.withColumn("row_key", row_key("doc_id")), changed, "row_key")
-    return (
-        joined.filter(F.coalesce("kept", F.lit(True)))
-        .withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(remove("text", "boilerplate")))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
-    )
+    joined = join_sized(docs.withColumn("_row_key", row_key("doc_id")), changed, "_row_key")
+    text = F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(remove("text", "_boilerplate"))
+    return with_text(joined.filter(F.coalesce("_kept", F.lit(True))), text).select(*docs.columns)
 
 
 def drop_lines(text: str, hashes: np.ndarray) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.config import run_folder
@@ -28,6 +28,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with every column but ``text`` renamed by its place, so that new columns clash with none."""
+    return docs.toDF(*(c if c == "text" else f"_column_{k}" for k, c in enumerate(docs.columns)))
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new ``text``; where there is a column ``n_chars``, it follows."""
+    docs = docs.withColumn("text", text)
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def join_sized(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left", most: int = BROADCAST_ROWS
 ) -> DataFrame:
