@@ -4,7 +4,8 @@ Every window of ``WINDOW`` words is known by one of the phrases in it, the one w
 hash, wherever it stands. Phrases that occur once cannot belong to a repeated window. The
 stretches around the others are brought together by phrase; each shard of them confirms
 which passages recur, compiles these into an Aho-Corasick automaton over word numbers, and
-streams all stretches through it to find every occurrence.
+streams all stretches through it to find every occurrence. The stretches of a very common
+phrase are spread over several shards; what recurs among them is counted beforehand.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -31,6 +32,10 @@ PHRASE = 8
 ONCE = "-"
 SHARD_WORDS = 300_000
 """Words in the stretches from which one automaton is compiled."""
+MOST_PLACES = 1_000
+"""A phrase in more places has its stretches spread over several shards."""
+ALL = -1
+"""Part number of a phrase whose stretches are all together."""
 MOST_PHRASES = 1_000_000
 """Recurring phrases, of eight bytes each, that are sent to every executor at most."""
 
@@ -49,20 +54,49 @@ def stretches(text_words: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     return phrases[chosen[first]].astype(np.int64), first, np.append(first[1:], n) - 1
 
 
-def recurring_ranges(groups: list[dict[bytes, list[tuple]]], window: int) -> Iterator[tuple]:
+def windows_of(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of each batch of stretches: how often they occur, and where first."""
+    for batch in batches:
+        found: dict[tuple, tuple] = {}
+        for phrase, part, stretch, ids, starts in zip(*(batch.column(k).to_pylist() for k in range(5)), strict=True):
+            stretch_words = stretch.split(b" ")
+            doc, start = min(zip(ids, starts, strict=True))
+            for k in range(len(stretch_words) - window + 1):
+                key, place = (phrase, part, b" ".join(stretch_words[k : k + window])), (doc, start + k)
+                n, first = found.get(key, (0, place))
+                found[key] = n + len(ids), min(first, place)
+        names = ["phrase", "part", "passage", "n", "id", "start"]
+        columns = list(zip(*((*key, n, *first) for key, (n, first) in found.items()), strict=True)) or [()] * len(names)
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), batch.column("ids").type.value_type, pa.int32()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+
+
+def recurring_ranges(groups: list[tuple[dict[bytes, list[tuple]], dict[bytes, tuple] | None]], window: int) -> Iterator[tuple]:
     """(id, start, end) of words that repeat an earlier window.
 
-    Each group holds the stretches of one phrase: their texts with all places, as (id, start).
+    Each group holds stretches of one phrase: their texts with all places, as (id, start). If
+    these are only a part of its stretches, the passages that recur among all of them come
+    with their first places.
     """
     # Each word becomes one letter, from U+10000 on to leave out the surrogates. Words that
     # come once, in one place, are all the same letter: no recurring passage has one.
-    often = Counter(w for group in groups for text, at in group.items() for w in text.split(b" ") * min(len(at), 2))
+    often = Counter(w for group, _ in groups for text, at in group.items() for w in text.split(b" ") * min(len(at), 2))
+    for _, known in groups:
+        often.update(w for passage in known or () for w in passage.split(b" ") * 2)
     number = {w: chr(0x10000 + k) for k, w in enumerate(w for w, n in often.items() if n > 1)}
+    spell = lambda text: "".join([number.get(w, ONCE) for w in text.split(b" ")])
     spelled = []
+    first: dict[str, tuple] = {}
     automaton = ahocorasick.Automaton()
-    for group in groups:
-        letters = [("".join([number.get(w, ONCE) for w in text.split(b" ")]), sorted(at)) for text, at in group.items()]
+    for group, known in groups:
+        letters = [(spell(text), sorted(at)) for text, at in group.items()]
         spelled += letters
+        if known is not None:
+            for text, place in known.items():
+                passage = spell(text)
+                first[passage] = place
+                automaton.add_word(passage, passage)
+            continue
         if len(letters) == 1:  # all its windows recur together
             automaton.add_word(letters[0][0], letters[0][0])
             continue
@@ -76,7 +110,6 @@ def recurring_ranges(groups: list[dict[bytes, list[tuple]]], window: int) -> Ite
     if not len(automaton):
         return
     automaton.make_automaton()
-    first: dict[str, tuple] = {}
     found = []
     for text, at in spelled:
         hits = [(end - len(passage) + 1, passage) for end, passage in automaton.iter(text)]
@@ -109,7 +142,7 @@ def joined(doc: object, start: int, hits: list[tuple[int, str]]) -> Iterator[tup
         yield doc, start + begin, start + end
 
 
-def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, id_column: str, window: int, most_places: int) -> DataFrame:
     """(id, text_key, starts, ends): the word ranges to remove from each document that has any."""
     id_type = docs.schema[id_column].dataType.simpleString()
     id_arrow = to_arrow_type(docs.schema[id_column].dataType)
@@ -125,8 +158,8 @@ def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
 
     phrases = written(unique.select("id", "text").mapInArrow(find, f"id {id_type}, phrases array<long>"), "phrases")
     phrases = phrases.select("id", F.explode("phrases").alias("phrase"))
-    recurring = written(phrases.groupBy("phrase").count().filter("count > 1").select("phrase"), "recurring")
-    wanted = join_sized(phrases, recurring, "phrase", "inner", MOST_PHRASES).groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
+    recurring = written(phrases.groupBy("phrase").count().filter("count > 1"), "recurring")
+    wanted = join_sized(phrases, recurring.select("phrase"), "phrase", "inner", MOST_PHRASES).groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
     wanted = join_sized(unique.select("id", "text"), written(wanted, "wanted"), "id", "inner")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +185,7 @@ def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                yield from zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True)
+                yield from zip(*(batch.column(k).to_pylist() for k in range(6)), strict=True)
 
         def ranges(shard: list) -> Iterator[pa.RecordBatch]:
             if found := list(recurring_ranges(shard, window)):
@@ -163,22 +196,41 @@ def repeated_ranges(docs: DataFrame, id_column: str, window: int) -> DataFrame:
                 )
 
         shard, size = [], 0
-        for _, own in groupby(rows(), itemgetter(0)):
+        for (_, part), own in groupby(rows(), itemgetter(0, 1)):
             group: dict[bytes, list[tuple]] = {}
-            for _, stretch, ids, starts in own:
-                group.setdefault(stretch, []).extend(zip(ids, starts, strict=True))
-            if len(group) > 1 or len(next(iter(group.values()))) > 1:
-                shard.append(group)
+            known: dict[bytes, tuple] = {}
+            for _, _, stretch, ids, starts, confirmed in own:
+                if confirmed:
+                    known[stretch] = ids[0], starts[0]
+                else:
+                    group.setdefault(stretch, []).extend(zip(ids, starts, strict=True))
+            if known or part == ALL and (len(group) > 1 or len(next(iter(group.values()))) > 1):
+                shard.append((group, None if part == ALL else known))
                 size += sum(s.count(b" ") + 1 for s in group)
             if size > SHARD_WORDS:
                 yield from ranges(shard)
                 shard, size = [], 0
         yield from ranges(shard)
 
+    gathered = wanted.mapInArrow(collect, f"phrase long, stretch binary, ids array<{id_type}>, starts array<int>")
+    common = recurring.filter(F.col("count") > most_places).select("phrase", F.ceil(F.col("count") / most_places).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64(F.col("ids")[0], F.col("starts")[0]), "parts"), F.lit(ALL)).cast("long")
+    gathered = written(join_sized(gathered, common, "phrase").select("phrase", part.alias("part"), "stretch", "ids", "starts"), "stretches")
+    everywhere = Window.partitionBy("passage")  # at most one row for each part
+    passages = (
+        gathered.filter(F.col("part") != ALL)
+        .mapInArrow(lambda b: windows_of(b, window), f"phrase long, part long, passage binary, n long, id {id_type}, start int")
+        .groupBy("phrase", "part", "passage")
+        .agg(F.sum("n").alias("n"), F.min(F.struct("id", "start")).alias("first"))
+        .select("phrase", "part", "passage", F.sum("n").over(everywhere).alias("n"), F.min("first").over(everywhere).alias("first"))
+        .filter("n > 1")
+        .select("phrase", "part", "passage", F.array("first.id"), F.array("first.start"), F.lit(True))
+    )
     found = (
-        wanted.mapInArrow(collect, f"phrase long, stretch binary, ids array<{id_type}>, starts array<int>")
-        .repartition("phrase")
-        .sortWithinPartitions("phrase")
+        gathered.withColumn("confirmed", F.lit(False))
+        .union(passages)
+        .repartition("phrase", "part")
+        .sortWithinPartitions("phrase", "part")
         .mapInArrow(locate, f"id {id_type}, start long, end long")
         .join(firsts.select("id", "text_key"), "id")
     )
@@ -205,7 +257,7 @@ def merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id") -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", most_places: int = MOST_PLACES) -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by spaces.
 
     A word goes if a window of ``window`` words over it also starts earlier: in a document
@@ -213,11 +265,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     as they were given. Words are separated by ASCII white space and compared exactly. A
     null or empty text has no words. Ids should be unique; a row without id is returned
     whole, and rows that repeat both id and text count as one. Other columns are dropped.
+    ``most_places`` decides how the work is spread, not what is found.
     """
     if window < 2 * PHRASE:
         raise ValueError(f"window must be at least {2 * PHRASE} words")
     id_type = docs.schema[id_column].dataType.simpleString()
-    ranges = written(repeated_ranges(docs, id_column, window), "ranges")
+    ranges = written(repeated_ranges(docs, id_column, window, most_places), "ranges")
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_key"), "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

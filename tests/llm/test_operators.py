@@ -169,8 +169,9 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates.group_documents(empty).count() == 0
 
 
-def test_repeated_passages_match_all_windows(docs, rows, empty):
-    found = repeated_passages.without_repeats(docs).toPandas().set_index("doc_id")
+@pytest.mark.parametrize("most_places", [repeated_passages.MOST_PLACES, 2])  # phrases together, and spread over shards
+def test_repeated_passages_match_all_windows(docs, rows, empty, most_places):
+    found = repeated_passages.without_repeats(docs, most_places=most_places).toPandas().set_index("doc_id")
     seen = set()
     for k, text, *_ in sorted(rows):
         own, gone = words(text), set()
