@@ -3,7 +3,8 @@
 import re
 import time
 
-from adstar.llm import decontamination, personal_data, quality
+from adstar.llm import decontamination, personal_data, quality, tables
+from adstar.llm.tables import join_sized, varying_bytes
 
 OWN = ["kept", "boilerplate", "spans", "items", "n_words", "row_key", "base", "line"]
 
@@ -55,3 +56,17 @@ def test_large_benchmark_is_prepared_quickly():
     assert time.monotonic() - begin < 10
     total, spans, found = known.search(b"x " + items[5][1] + b" y")
     assert (total, spans) == (302, [(1, 301)]) and "5" in found
+
+
+def test_bytes_of_lists_and_texts(spark):
+    df = spark.createDataFrame([(1, [1, 2, 3], "é"), (2, None, None), (3, [], "ab")], "id long, a array<long>, t string")
+    assert varying_bytes(df) == 3 * 8 + 2 + 2
+    assert varying_bytes(df.select("id")) == varying_bytes(df.limit(0)) == 0
+
+
+def test_joins_give_the_same_with_and_without_broadcast(spark, monkeypatch):
+    left = spark.createDataFrame([(k % 5, k) for k in range(20)], "id long, n long")
+    right = spark.createDataFrame([(k, [k]) for k in range(3)], "id long, a array<long>")
+    sent = sorted(join_sized(left, right, "id", "inner").collect())
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
+    assert sorted(join_sized(left, right, "id", "inner").collect()) == sent and len(sent) == 12
