@@ -197,10 +197,35 @@ def test_packing_gives_back_every_token(docs, rows, empty):
         length = int(pieces.length.sum())
         assert length <= packing.CAPACITY
         padding += 0 if length & (length - 1) == 0 else packing.CAPACITY - length
-    assert padding <= 0.15 * found.length.sum()  # three open sequences weigh much in a table this small
+    assert padding <= 0.01 * found.length.sum()
     assert packing.pack_documents(empty, folder).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [(600, 601), (1, 1024), (1, 400), (300, 1030), (1025, 5000)])
+def test_packing_keeps_documents_whole(lengths):
+    rng = random.Random(5)
+    packer = packing.Packer(0, together=64)
+    sizes = [rng.randint(*lengths) for _ in range(3000)]
+    rows = []
+    for k, size in enumerate(sizes):
+        rows += packer.add(packing.Piece(k, 0, np.full(size, k, "<u4").tobytes(), size))
+    rows += packer.rest()
+    ends, filled, pieces = dict.fromkeys(range(len(sizes)), 0), {}, {}
+    for doc, start, length, tokens, _, sequence, offset in sorted(rows, key=lambda r: (r[5], r[6])):
+        assert offset == filled.get(sequence, 0) and set(np.frombuffer(tokens, "<u4")) == {doc}
+        filled[sequence] = offset + length
+    for doc, start, length, *_ in sorted(rows, key=lambda r: r[:2]):
+        assert start == ends[doc] and length > 0
+        ends[doc] += length
+        pieces[doc] = pieces.get(doc, 0) + 1
+    assert list(ends.values()) == sizes
+    short = [n for n in filled.values() if n < packing.CAPACITY - packing.SLACK]
+    assert len(short) <= 10 and all(n & (n - 1) == 0 for n in short)
+    if lengths[0] < 400:  # some documents are short enough for the gaps of others
+        whole = [pieces[k] == 1 for k, size in enumerate(sizes) if size <= packing.CAPACITY]
+        assert sum(whole) >= 0.85 * len(whole)
+
+
 def test_shards_hold_every_row_once(docs, rows, empty):
     found = sharding.shuffle_into_shards(docs, shards=4, bucket_bytes=20_000).toPandas()
     assert sorted(found.doc_id) == [k for k, *_ in rows]
