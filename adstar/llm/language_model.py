@@ -74,23 +74,20 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[tuple[str, int]],
     return sorted(((r["word"], r["n"]) for r in rows), key=lambda r: (-r[1], r[0])), least or 2**62
 
 
-def model_numbers(text: bytes | None, number: dict[bytes, int]) -> np.ndarray:
-    """A document's words as the network knows them."""
-    tokens = [*words(text, lower=True), END]
-    return np.fromiter(map(number.get, tokens, repeat(recurrent.RARE)), np.int32, len(tokens))
+def numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The documents of a batch as the network knows them."""
+    return [np.frombuffer(x, "<u2") for x in raw(batch.column("numbers"))]
 
 
-def train_round(docs: DataFrame, weights: recurrent.Weights, vocabulary: list[str]) -> recurrent.Weights:
+def train_round(docs: DataFrame, weights: recurrent.Weights) -> recurrent.Weights:
     """The average of what every task learns from its documents, weighted by their words."""
-    shared = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
     shapes = {k: v.shape for k, v in weights.items()}
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, known = shared.value
-        number = {w.encode(): k for k, w in enumerate(known)}
-        trainer, size = recurrent.Trainer(start), 0
+        trainer, size = recurrent.Trainer(shared.value), 0
         for batch in batches:
-            documents = [model_numbers(t, number) for t in raw(batch.column("text"))]
+            documents = numbers(batch)
             if documents:
                 trainer.learn(documents)
                 size += sum(map(len, documents))
@@ -107,7 +104,7 @@ def train_round(docs: DataFrame, weights: recurrent.Weights, vocabulary: list[st
         size = sum(table.column("size").to_pylist())
         return pa.table({"block": table.column("block")[:1], "part": [(total / size).astype(np.float32).tobytes()]})
 
-    learned = docs.select("text").mapInArrow(learn, "block int, size double, part binary")
+    learned = docs.select("numbers").mapInArrow(learn, "block int, size double, part binary")
     parts = learned.groupBy("block").applyInArrow(add, "block int, part binary").collect()
     if not parts:
         return weights
@@ -134,25 +131,20 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id") -
     sizes = np.zeros(recurrent.VOCABULARY + 1)
     sizes[: len(vocabulary)] = [n for _, n in vocabulary]
     sizes[recurrent.RARE] = rare_tokens = tokens - int(sizes.sum())
-    weights = recurrent.initial(sizes)
-    part = F.pmod(F.xxhash64("id", "text"), F.lit(sum(ROUNDS)))
-    for first, end in pairwise(accumulate(ROUNDS, initial=0)):
-        own = rows.filter(F.col("learn") & (part >= first) & (part < end))
-        weights = train_round(own, weights, [w for w, _ in vocabulary])
-    shared = spark.sparkContext.broadcast((weights, frequent))
+    shared = spark.sparkContext.broadcast(frequent)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, frequent = shared.value
-        number = {w.encode(): k for k, (w, _) in enumerate(frequent)}
-        logs = np.log10(np.array([n for _, n in frequent] + [1]) + 0.5)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {w.encode(): k for k, (w, _) in enumerate(shared.value)}
+        logs = np.log10(np.array([n for _, n in shared.value] + [1]) + 0.5)
         for batch in batches:
-            documents, known, base, rare, rare_known, rest, rest_counts = [], [], [], [], [], [], []
+            documents, tokens, known, base, rare, rare_known, rest, rest_counts = [], [], [], [], [], [], [], []
             for text in raw(batch.column("text")):
                 found = [*words(text, lower=True), END]
                 ids = np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
                 seen = ids >= 0
                 beyond = ids >= recurrent.VOCABULARY
-                documents.append(np.where(seen & ~beyond, ids, recurrent.RARE).astype(np.int32))
+                documents.append(np.where(seen & ~beyond, ids, recurrent.RARE).astype("<u2").tobytes())
+                tokens.append(len(found))
                 known.append(int(seen.sum()))
                 base.append(float(logs[ids[seen]].sum()))
                 rare_known.append(float(logs[ids[beyond]].sum()))
@@ -163,31 +155,47 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id") -
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
-                    pa.array(map(len, documents), pa.int64()),
+                    batch.column("part"),
+                    pa.array(tokens, pa.int64()),
                     pa.array(known, pa.int64()),
                     pa.array(base, pa.float64()),
                     pa.array(rare, pa.int64()),
                     pa.array(rare_known, pa.float64()),
-                    pa.array(recurrent.log_likelihoods(weights, documents, 512, 32) / math.log(10), pa.float64()),
+                    pa.array(documents, pa.binary()),
                     pa.array(rest, pa.list_(pa.string())),
                     pa.array(rest_counts, pa.list_(pa.int64())),
                 ],
-                names=["id", "n_tokens", "known", "base", "rare", "rare_base", "model", "word", "times"],
+                names=["id", "part", "n_tokens", "known", "base", "rare", "rare_base", "numbers", "word", "times"],
             )
 
-    scored = written(
-        rows.select("id", "text")
+    # Every text is split once for its counts and once for its numbers; all rounds and the scores read these.
+    part = F.when(F.col("learn"), F.pmod(F.xxhash64("id", "text"), F.lit(sum(ROUNDS))))
+    encoded = written(
+        rows.select("id", part.cast("int").alias("part"), "text")
         .mapInArrow(
-            score,
-            f"id {id_type}, n_tokens long, known long, base double, rare long, rare_base double, model double, "
-            "word array<string>, times array<long>",
+            encode,
+            f"id {id_type}, part int, n_tokens long, known long, base double, rare long, rare_base double, "
+            "numbers binary, word array<string>, times array<long>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
-        "scored",
+        "numbered-words",
+    )
+    weights = recurrent.initial(sizes)
+    for first, end in pairwise(accumulate(ROUNDS, initial=0)):
+        weights = train_round(encoded.filter((F.col("part") >= first) & (F.col("part") < end)), weights)
+    trained = spark.sparkContext.broadcast(weights)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logs = recurrent.log_likelihoods(trained.value, numbers(batch), 512, 32) / math.log(10)
+            yield batch.drop_columns(["numbers"]).append_column("model", pa.array(logs, pa.float64()))
+
+    scored = encoded.select("row", "id", "n_tokens", "known", "base", "rare", "rare_base", "numbers").mapInArrow(
+        score, f"row long, id {id_type}, n_tokens long, known long, base double, rare long, rare_base double, model double"
     )
     # Words too rare to send to every task get their counts by a join.
     rest = (
-        scored.select("row", F.inline(F.arrays_zip("word", "times")))
+        encoded.select("row", F.inline(F.arrays_zip("word", "times")))
         .join(counts.filter(F.col("n") < least), "word", "left")
         .groupBy("row")
         .agg(
@@ -197,8 +205,7 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id") -
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     return (
-        scored.drop("word", "times")
-        .join(rest, "row", "left")
+        scored.join(rest, "row", "left")
         .select(
             F.col("id").alias(id_column),
             "n_tokens",

@@ -8,6 +8,7 @@ streams; the state is carried from window to window and starts anew with each do
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,44 +44,57 @@ def initial(counts: np.ndarray, seed: int = 1) -> Weights:
     }
 
 
-def streams(documents: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay documents end to end in ``width`` streams of about equal length.
+def windows(
+    documents: list[np.ndarray], width: int, steps: int, previous: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Lay documents end to end in ``width`` streams of about equal length and give ``steps`` words of each at a time.
 
-    Returns (step, stream) arrays: the previous word, the next word, and the document, -1 where
-    a stream has ended.
+    Each window is four (step, stream) arrays: the previous word, the next word, the document (-1
+    where a stream has ended), and whether the state starts anew. Streams that have ended leave
+    the later windows; the longest come first. ``previous`` names the word before each document
+    where it is the later part of one. Memory follows the number of words, not the longest text.
     """
-    width = max(1, min(width, len(documents)))
-    loads = [(0, k) for k in range(width)]
-    places = []
+    loads = [(0, k) for k in range(max(1, min(width, len(documents))))]
+    placed: list[list[int]] = [[] for _ in loads]
     for d in sorted(range(len(documents)), key=lambda d: -len(documents[d])):
         at, k = loads[0]
-        places.append((d, k, at))
+        placed[k].append(d)
         heapq.heapreplace(loads, (at + len(documents[d]), k))
-    steps = max(at for at, _ in loads)
-    before = np.full((width, steps), START, np.int32)
-    after = np.zeros((width, steps), np.int32)
-    owner = np.full((width, steps), -1, np.int32)
-    for d, k, at in places:
-        end = at + len(documents[d])
-        before[k, at + 1 : end] = documents[d][:-1]
-        after[k, at:end] = documents[d]
-        owner[k, at:end] = d
-    return tuple(np.ascontiguousarray(x.T) for x in (before, after, owner))
+    loads.sort(reverse=True)
+    order = np.array([d for _, k in loads for d in placed[k]])
+    lengths = np.array([len(documents[d]) for d in order])
+    starts = np.cumsum(lengths) - lengths
+    after = np.concatenate([documents[d] for d in order]).astype(np.int32)
+    before = np.roll(after, 1)
+    before[starts] = START if previous is None else previous[order]
+    fresh = np.zeros(len(after), bool)
+    fresh[starts] = True
+    owner = np.repeat(order.astype(np.int32), lengths)
+    sizes = np.array([size for size, _ in loads])
+    begins = np.cumsum(sizes) - sizes
+    for at in range(0, sizes[0], steps):
+        live = np.count_nonzero(sizes > at)
+        place = np.arange(at, min(at + steps, sizes[0]))[:, None]
+        inside = place < sizes[:live]
+        index = np.where(inside, begins[:live] + place, 0)
+        yield before[index], after[index], np.where(inside, owner[index], -1), fresh[index]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def chances(x: np.ndarray, scale: np.ndarray | np.float32) -> np.ndarray:
+    """The softmax of each row times ``scale``. Overwrites ``x``."""
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    x *= (scale / (x @ np.ones(x.shape[1], x.dtype)))[:, None]
+    return x
 
 
 def log_chance(x: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The column ``at`` of each row's log softmax. Overwrites ``x``."""
     own = x[np.arange(len(at)), at]
-    return own - np.log(np.exp(x, out=x).sum(1))
+    return own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
 
 
 def by_class(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -98,20 +112,20 @@ def log_likelihoods(w: Weights, documents: list[np.ndarray], width: int = 256, w
     total = np.zeros(len(documents))
     if not documents:
         return total
-    before, after, owner = streams(documents, width)
     inputs = w["inputs"] @ w["gates"] + w["gate_bias"]
-    h = np.zeros((before.shape[1], HIDDEN), np.float32)
-    for at in range(0, len(before), window):
+    h = np.zeros((min(width, len(documents)), HIDDEN), np.float32)
+    for before, after, owner, fresh in windows(documents, width, window):
+        h = h[: before.shape[1]]
         states = []
-        for previous in before[at : at + window]:
-            h[previous == START] = 0
+        for previous, new_text in zip(before, fresh, strict=True):
+            h[new_text] = 0
             a, g = inputs[previous], h @ w["state"]
             gates = sigmoid(a[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])
             new = np.tanh(a[:, 2 * HIDDEN :] + gates[:, :HIDDEN] * g[:, 2 * HIDDEN :])
             h = new + gates[:, HIDDEN:] * (h - new)
             states.append(h.copy())
-        live = owner[at : at + window].ravel() >= 0
-        own, words = owner[at : at + window].ravel()[live], after[at : at + window].ravel()[live]
+        live = owner.ravel() >= 0
+        own, words = owner.ravel()[live], after.ravel()[live]
         states = np.concatenate(states)[live]
         scores = states @ w["classes"]
         scores += w["class_bias"]
@@ -127,28 +141,31 @@ def log_likelihoods(w: Weights, documents: list[np.ndarray], width: int = 256, w
 class Trainer:
     """Truncated backpropagation through time with Adam steps."""
 
-    def __init__(self, weights: Weights, rate: float = 0.01):
+    def __init__(self, weights: Weights, rate: float = 0.015):
         self.w = {k: v.copy() for k, v in weights.items()}
         self.rate, self.steps = rate, 0
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, documents: list[np.ndarray], width: int = 128, window: int = 16, longest: int = 1000) -> None:
-        """One pass. Longer documents are learned in parts, so that no stream waits for one."""
-        before, after, owner = streams([d[k : k + longest] for d in documents for k in range(0, len(d), longest)], width)
-        h = np.zeros((before.shape[1], HIDDEN), np.float32)
-        for at in range(0, len(before), window):
-            part = slice(at, at + window)
-            h = self.step(before[part], after[part], owner[part] >= 0, h)
+    def learn(self, documents: list[np.ndarray], width: int = 512, window: int = 16, longest: int = 1000) -> None:
+        """One pass. Longer documents are learned in parts, so that no stream waits for one.
 
-    def step(self, before: np.ndarray, after: np.ndarray, live: np.ndarray, h: np.ndarray) -> np.ndarray:
+        A later part starts with an empty state but follows the word before it.
+        """
+        cuts = [(d, k) for d in documents for k in range(0, len(d), longest)]
+        previous = np.array([d[k - 1] if k else START for d, k in cuts], np.int32)
+        h = np.zeros((min(width, len(cuts)), HIDDEN), np.float32)
+        for before, after, owner, fresh in windows([d[k : k + longest] for d, k in cuts], width, window, previous):
+            h = self.step(before, after, owner >= 0, fresh, h[: before.shape[1]])
+
+    def step(self, before: np.ndarray, after: np.ndarray, live: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> np.ndarray:
         """One window: forward, backward, update. Returns the state it ends with."""
         w, H = self.w, HIDDEN
         x = w["inputs"][before]
         a = x @ w["gates"] + w["gate_bias"]
         tape = []
-        for k, previous in enumerate(before):
-            keep = (previous != START)[:, None].astype(np.float32)
+        for k in range(len(before)):
+            keep = ~fresh[k][:, None]
             h = h * keep
             g = h @ w["state"]
             r, z = sigmoid(a[k, :, :H] + g[:, :H]), sigmoid(a[k, :, H : 2 * H] + g[:, H : 2 * H])
@@ -160,16 +177,15 @@ class Trainer:
         states = np.stack([t[-1] for t in tape])
         flat, words, on = states.reshape(-1, H), after.ravel(), live.ravel()
         scale = np.float32(1 / max(on.sum(), 1))
-        d = np.exp(log_softmax(flat @ w["classes"] + w["class_bias"]))
-        d[np.arange(len(words)), words // CLASS_WORDS] -= 1
-        d *= (on * scale)[:, None]
+        d = chances(flat @ w["classes"] + w["class_bias"], on * scale)
+        d[np.arange(len(words)), words // CLASS_WORDS] -= on * scale
         grad["classes"], grad["class_bias"] = flat.T @ d, d.sum(0)
         back = d @ w["classes"].T
         for c, rows in by_class(np.where(on, words, RARE)):
-            d = np.exp(log_softmax(flat[rows] @ w["words"][c] + w["word_bias"][c]))
-            d[np.arange(len(rows)), words[rows] % CLASS_WORDS] -= 1
-            d *= scale
-            grad["words"][c], grad["word_bias"][c] = flat[rows].T @ d, d.sum(0)
+            own = flat[rows]
+            d = chances(own @ w["words"][c] + w["word_bias"][c], scale)
+            d[np.arange(len(rows)), words[rows] % CLASS_WORDS] -= scale
+            grad["words"][c], grad["word_bias"][c] = own.T @ d, d.sum(0)
             back[rows] += d @ w["words"][c].T
         back = back.reshape(states.shape)
         later = np.zeros_like(h)
@@ -186,11 +202,13 @@ class Trainer:
             later = (dh * z + dg @ w["state"].T) * keep
         flat_a = da.reshape(-1, 3 * H)
         grad["gates"], grad["gate_bias"] = x.reshape(-1, H).T @ flat_a, flat_a.sum(0)
-        np.add.at(grad["inputs"], before.ravel(), flat_a @ w["gates"].T)
+        order = np.argsort(before, axis=None, kind="stable")
+        inputs, first = np.unique(before.ravel()[order], return_index=True)
+        grad["inputs"][inputs] = np.add.reduceat((flat_a @ w["gates"].T)[order], first)
         self.steps += 1
         for k, g in grad.items():
             self.mean[k] += 0.1 * (g - self.mean[k])
             self.square[k] += 0.01 * (g * g - self.square[k])
-            size = self.rate / (1 - 0.9**self.steps) / np.sqrt(1 / (1 - 0.99**self.steps))
+            size = self.rate / (1 - 0.9**self.steps) * math.sqrt(1 - 0.99**self.steps)
             w[k] -= size * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
         return h

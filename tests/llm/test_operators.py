@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,6 +21,7 @@ from adstar.llm import (
     packing,
     personal_data,
     quality,
+    recurrent,
     repeated_passages,
     sharding,
     token_counts,
@@ -294,18 +297,41 @@ def test_language_model_learns_from_every_training_document(docs, rows, monkeypa
     learned, train = [], language_model.train_round
 
     def noted(own, *others):
-        learned.extend(r.text for r in own.select("text").collect())
+        learned.extend(r.id for r in own.select("id").collect())
         return train(own, *others)
 
     monkeypatch.setattr(language_model, "train_round", noted)
     language_model.score_documents(docs, F.col("doc_id") % 5 != 1)
-    key = lambda text: text or ""
-    assert sorted(map(key, learned)) == sorted(key(text) for k, text, *_ in rows if k % 5 != 1)
+    assert sorted(learned) == [k for k, *_ in rows if k % 5 != 1]
 
 
-def test_gradients_follow_the_loss():
-    from adstar.llm import recurrent
+def test_base_scores_equal_their_formula(docs, rows):
+    found = language_model.score_documents(docs, F.col("doc_id") % 5 != 1).toPandas().set_index("doc_id")
+    tokens = {k: [*re.findall(r"[^ \t-\r]+", (text or "").lower()), None] for k, text, *_ in rows}
+    counts = Counter(t for k, own in tokens.items() if k % 5 != 1 for t in own)
+    total = counts.total()
+    for k, own in tokens.items():
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own)
+        assert found.base_score[k] == pytest.approx(base, rel=1e-9)
+        assert (found.n_tokens[k], found.n_known[k]) == (len(own), sum(counts[t] > 0 for t in own))
+    assert (found.train_tokens == total).all()
+
+
+def test_windows_hold_every_word_once_whatever_the_lengths():
+    rng = np.random.default_rng(1)
+    documents = [rng.integers(0, 99, n) for n in (1, 5000, 3, 40, 1, 17, 200)]
+    read = {d: [] for d in range(len(documents))}
+    for before, after, owner, fresh in recurrent.windows(documents, 3, 16):
+        for stream in range(before.shape[1]):
+            for k in np.flatnonzero(owner[:, stream] >= 0):
+                words = read[owner[k, stream]]
+                assert fresh[k, stream] == (not words)
+                assert before[k, stream] == (words[-1] if words else recurrent.START)
+                words.append(after[k, stream])
+    assert all(read[d] == own.tolist() for d, own in enumerate(documents))
 
+
+def test_gradients_follow_the_loss():
     rng = np.random.default_rng(0)
     documents = [rng.integers(0, 200, 40).astype(np.int32) for _ in range(20)]
     start = recurrent.initial(np.ones(recurrent.VOCABULARY + 1))
