@@ -26,7 +26,7 @@ from adstar import schemas
 from adstar.config import run_folder
 from adstar.functions.time import utc_date
 from adstar.operators.merge import VersionedTable
-from adstar.sources.sinks import overwrite_deliveries
+from adstar.sources.sinks import committed_deliveries, overwrite_deliveries, record_commits
 from adstar.sources.tables import Tables, catalog
 
 
@@ -35,13 +35,12 @@ def delivery_dates(df: DataFrame) -> list[str]:
     return [r["file_date"] for r in df.select("file_date").distinct().orderBy("file_date").collect()]
 
 
-def pending_deliveries(table: VersionedTable, source: DataFrame) -> list[tuple[str, list[str]]]:
+def pending_deliveries(done: set[str], source: DataFrame) -> list[tuple[str, list[str]]]:
     """Client-days not merged yet, as (file_date, clients), oldest date first.
 
     A delivery is one client's files of one date: a client that delivers a known date
     later than the others is still pending.
     """
-    done = table.applied()
     days: dict[str, list[str]] = {}
     for row in source.select("file_date", "client").distinct().orderBy("file_date", "client").collect():
         if delivery_note(row["client"], row["file_date"]) not in done:
@@ -55,7 +54,7 @@ def delivery_note(client: str, file_date: str) -> str:
 
 def _replay(table: VersionedTable, source: DataFrame, merge: Callable[[DataFrame, DataFrame, str], DataFrame]) -> None:
     """Merge every pending delivery of ``source`` into ``table``, one date at a time."""
-    for day, clients in pending_deliveries(table, source):
+    for day, clients in pending_deliveries(table.applied(), source):
         rows = source.filter((F.col("file_date") == day) & F.col("client").isin(clients))
         table.commit(merge(table.current(), rows, day), [delivery_note(c, day) for c in clients])
 
@@ -153,10 +152,11 @@ def rebuild_late_clients(table: VersionedTable, campaigns: DataFrame) -> None:
     the day alone can tell. ``campaigns`` must hold all snapshots of these clients.
     """
     newest: dict[str, str] = {}
-    for note in table.applied():
+    done = table.applied()
+    for note in done:
         date, _, client = note.partition("/")
         newest[client] = max(newest.get(client, ""), date)
-    pending = [(day, client) for day, clients in pending_deliveries(table, campaigns) for client in clients]
+    pending = [(day, client) for day, clients in pending_deliveries(done, campaigns) for client in clients]
     late = sorted({client for day, client in pending if day < newest.get(client, "")})
     if late:
         own = F.col("client").isin(late)
@@ -227,53 +227,57 @@ def placement_dimension_upsert(spark: SparkSession, source: str | Tables, output
 
 # --- daily counts by event date, restated as late rows arrive -----------------------
 
-EVENT_DATE_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("client", StringType()),
-        StructField("event_date", DateType()),
-        StructField("campaign_id", LongType()),
-        StructField("impressions", LongType()),
-        StructField("last_file_date", StringType()),
-    ]
-)
+EVENT_DATE_SUMMARY_DDL = "client string, campaign_id bigint, impressions bigint, last_file_date string, event_date date"
 CONTRIBUTION_DDL = "client string, event_date date, campaign_id bigint, impressions bigint, file_date string"
 
 
-def merge_event_date_delivery(
-    spark: SparkSession, summary: DataFrame, day_rows: DataFrame, contributions_root: str
-) -> DataFrame:
-    """Fold one or more deliveries into the event-date summary, recomputing only the dates they touch.
+def event_date_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The summary kept below ``root``, one partition for each event date."""
+    summary = spark.read.schema(EVENT_DATE_SUMMARY_DDL).parquet(f"{root}/summary")
+    return summary.select("client", "event_date", "campaign_id", "impressions", "last_file_date")
 
-    Each delivery's own counts replace its partition of the contributions table, so a
-    repeated merge replaces rather than adds; then only the (client, event_date) groups
-    the deliveries touch are recomputed from all contributions.
+
+def merge_event_date_delivery(day_rows: DataFrame, root: str) -> None:
+    """Fold one or more deliveries into the event-date summary, rewriting only the dates they touch.
+
+    Each delivery's own counts replace its partition of the contributions, so a repeated
+    merge replaces rather than adds. Then the partitions of the event dates it holds are
+    computed anew from all contributions and swapped in; those of other dates stay as they
+    are. A merge that was stopped can simply be repeated.
     """
-    contrib = day_rows.groupBy("client", "file_date", utc_date("event_time").alias("event_date"), "campaign_id").agg(
+    spark = day_rows.sparkSession
+    contributions = day_rows.groupBy("client", "file_date", utc_date("event_time").alias("event_date"), "campaign_id").agg(
         F.count(F.lit(1)).alias("impressions")
     )
-    overwrite_deliveries(contrib.select("client", "event_date", "campaign_id", "impressions", "file_date"), contributions_root)
-    all_contrib = spark.read.schema(CONTRIBUTION_DDL).parquet(contributions_root)
-    touched = contrib.select(F.col("client").alias("__c"), F.col("event_date").alias("__e")).distinct()
-
-    def is_touched(df: DataFrame) -> object:
-        return (df["client"] == touched["__c"]) & df["event_date"].eqNullSafe(touched["__e"])
-
-    recomputed = (
-        all_contrib.join(touched, is_touched(all_contrib), "left_semi")
-        .groupBy("client", "event_date", "campaign_id")
+    overwrite_deliveries(
+        contributions.select("client", "event_date", "campaign_id", "impressions", "file_date"), f"{root}/contributions"
+    )
+    merged = spark.read.schema(CONTRIBUTION_DDL).parquet(f"{root}/contributions")
+    deliveries = F.broadcast(day_rows.select("client", "file_date").distinct())
+    touched = merged.join(deliveries, ["client", "file_date"], "left_semi").select(F.col("event_date").alias("touched")).distinct()
+    (
+        merged.join(F.broadcast(touched), F.col("event_date").eqNullSafe(F.col("touched")), "left_semi")
+        .groupBy("client", "campaign_id", "event_date")
         .agg(F.sum("impressions").alias("impressions"), F.max("file_date").alias("last_file_date"))
+        .repartition("event_date")
+        .select("client", "campaign_id", "impressions", "last_file_date", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(f"{root}/summary")
     )
-    kept = summary.join(touched, is_touched(summary), "left_anti")
-    return kept.unionByName(recomputed.select(*EVENT_DATE_SUMMARY_SCHEMA.fieldNames()))
 
 
 def event_date_restatement(spark: SparkSession, source: str | Tables, output_root: str | None = None) -> DataFrame:
     """Daily campaign counts by event date, restated as late rows arrive in later deliveries."""
     impression = catalog(spark, source).impression
     root = output_root or run_folder(spark, "event_date_restatement")
-    table = VersionedTable(spark, f"{root}/summary", EVENT_DATE_SUMMARY_SCHEMA)
-    _replay(table, impression, lambda summary, rows, _: merge_event_date_delivery(spark, summary, rows, f"{root}/contributions"))
-    return table.current()
+    log = committed_deliveries(spark, root)
+    done = set() if log is None else {delivery_note(r["client"], r["file_date"]) for r in log.collect()}
+    for day, clients in pending_deliveries(done, impression):
+        merge_event_date_delivery(impression.filter((F.col("file_date") == day) & F.col("client").isin(clients)), root)
+        record_commits(spark.createDataFrame([(c, day) for c in clients], "client string, file_date string"), root)
+    return event_date_summary(spark, root)
 
 
 # --- per-user activity -----------------------------------------------------------------

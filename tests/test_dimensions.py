@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from adstar.functions.time import utc_date
 from adstar.operators.merge import VersionedTable
 from adstar.plans import dimensions as M
 from adstar.sources.tables import Tables
@@ -63,9 +66,18 @@ def test_user_activity_remerge_does_not_double(spark, sf001, workdir):
     assert _rows(M.user_activity_view(again)) == _rows(final)
 
 
-def test_event_date_remerge_does_not_double(spark, sf001, workdir):
+def _files(folder):
+    return {f.relative_to(folder): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_event_date_remerge_rewrites_its_own_dates_only(spark, sf001, workdir):
     imp = Tables(spark, sf001).impression
-    final = M.event_date_restatement(spark, sf001, output_root=workdir)
-    day = M.delivery_dates(imp)[2]
-    again = M.merge_event_date_delivery(spark, final, imp.filter(F.col("file_date") == day), f"{workdir}/contributions")
-    assert _rows(again) == _rows(final)
+    before = _rows(M.event_date_restatement(spark, sf001, output_root=workdir))
+    files = _files(f"{workdir}/summary")
+    day = imp.filter(F.col("file_date") == M.delivery_dates(imp)[2])
+    M.merge_event_date_delivery(day, workdir)
+    assert _rows(M.event_date_summary(spark, workdir)) == before
+    kept = {f.parent.name for f, time in _files(f"{workdir}/summary").items() if files.get(f) == time}
+    dates = {f.parent.name for f in files}
+    touched = {f"event_date={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in day.select(utc_date("event_time")).distinct().collect()}
+    assert kept == dates - touched and kept and touched
