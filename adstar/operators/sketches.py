@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 def frequent_items(df: DataFrame, key: str, item: str, tracked: int, top: int) -> DataFrame:
@@ -40,14 +40,15 @@ def bottom_k(df: DataFrame, keys: Sequence[str], member: str, k: int) -> DataFra
     return sketch.join(sizes, keys)
 
 
-def estimated_jaccard(a: str, b: str, k: int):
-    """Jaccard index of two sets from their bottom-k hash arrays (exact when both are complete).
+def estimated_jaccard(places: str, size_a: str, size_b: str, k: int) -> Column:
+    """Jaccard index of two sets from what their bottom-k summaries share (exact when both are complete).
 
-    Among the k smallest hashes of the union, the fraction present in both summaries
-    estimates the Jaccard index with standard error at most 0.5/sqrt(k).
+    ``places`` holds, for every hash in both summaries, the sum of its places in the two,
+    counted from 1; ``size_a`` and ``size_b`` are the summaries' sizes. Among the k smallest
+    hashes of the union, the fraction present in both summaries estimates the Jaccard index
+    with standard error at most 0.5/sqrt(k).
     """
-    union_k = F.slice(F.array_sort(F.array_union(F.col(a), F.col(b))), 1, k)
-    # Hashes in both summaries that are also among the k smallest of the union; set
-    # operations keep this linear in k.
-    both = F.size(F.array_intersect(F.array_intersect(F.col(a), F.col(b)), union_k))
-    return both / F.size(union_k).cast("double")
+    # In the union, the i-th shared hash comes i places earlier than that sum, as i hashes are in both.
+    both = F.size(F.filter(F.array_sort(places), lambda place, i: place - (i + 1) <= k))
+    union_k = F.least(F.lit(k), F.col(size_a) + F.col(size_b) - F.size(places))
+    return both / union_k.cast("double")

@@ -168,22 +168,26 @@ def campaign_overlap_approx(
     """
     imp = _users(spark, source).filter(F.col("campaign_id").isNotNull())
     sketch = bottom_k(imp, ["client", "campaign_id"], "user_id", summary_size)
-    summaries = run_folder(spark, "audience_summaries")  # written once, as they are joined three times
+    summaries = run_folder(spark, "audience_summaries")  # written once, as they are read several times
     sketch.write.parquet(summaries)
     sketch = spark.read.schema(sketch.schema).parquet(summaries)
-    entries = sketch.select("client", "campaign_id", F.explode("hashes").alias("h"))
+    entries = sketch.select("client", "campaign_id", F.posexplode("hashes").alias("place", "h"))
+    # Pairs carry the places of the hashes that they share, never the summaries themselves.
     pairs = (
         entries.alias("a")
         .join(entries.alias("b"), ["client", "h"])
         .filter(F.col("a.campaign_id") < F.col("b.campaign_id"))
-        .select("client", F.col("a.campaign_id").alias("campaign_a"), F.col("b.campaign_id").alias("campaign_b"))
-        .distinct()
+        .groupBy("client", F.col("a.campaign_id").alias("campaign_a"), F.col("b.campaign_id").alias("campaign_b"))
+        .agg(F.collect_list(F.col("a.place") + F.col("b.place") + 2).alias("places"))
     )
-    sa = sketch.select("client", F.col("campaign_id").alias("campaign_a"), F.col("hashes").alias("ha"), F.col("members").alias("users_a"))
-    sb = sketch.select("client", F.col("campaign_id").alias("campaign_b"), F.col("hashes").alias("hb"), F.col("members").alias("users_b"))
-    out = pairs.join(sa, ["client", "campaign_a"]).join(sb, ["client", "campaign_b"])
-    j = estimated_jaccard("ha", "hb", summary_size)
-    out = out.withColumn("approx_jaccard", j)
+
+    def sizes(side: str) -> DataFrame:
+        return sketch.select(
+            "client", F.col("campaign_id").alias(f"campaign_{side}"), F.col("members").alias(f"users_{side}"), F.size("hashes").alias(f"size_{side}")
+        )
+
+    out = pairs.join(sizes("a"), ["client", "campaign_a"]).join(sizes("b"), ["client", "campaign_b"])
+    out = out.withColumn("approx_jaccard", estimated_jaccard("places", "size_a", "size_b", summary_size))
     shared = F.col("approx_jaccard") * (F.col("users_a") + F.col("users_b")) / (1 + F.col("approx_jaccard"))
     return out.select(
         "client", "campaign_a", "campaign_b", "users_a", "users_b", "approx_jaccard", shared.alias("approx_shared_users")

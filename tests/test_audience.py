@@ -95,6 +95,24 @@ def test_overlap_approx_estimates_large_audiences(spark):
     assert r[0]["users_a"] == 20_000 and r[0]["users_b"] == 20_000
 
 
+def test_overlap_estimate_counts_the_smallest_hashes_of_the_union(spark, sf0001):
+    """The places of shared hashes give the same estimate as the merged summaries themselves."""
+    k = 10
+    imp = spark.read.parquet(f"{sf0001}/impression.parquet").select("client", "campaign_id", F.xxhash64("user_id").alias("h"), "user_id")
+    hashes = collections.defaultdict(set)
+    for client, campaign, h, _ in imp.dropna().distinct().collect():
+        hashes[client, campaign].add(h)
+    want = {}
+    for (client, a), ha in hashes.items():
+        for (other, b), hb in hashes.items():
+            if client == other and a < b:
+                union = sorted(set(sorted(ha)[:k]) | set(sorted(hb)[:k]))[:k]
+                if both := sum(h in ha and h in hb for h in union):
+                    want[client, a, b] = both / len(union)
+    got = {(r[0], r[1], r[2]): r["approx_jaccard"] for r in A.campaign_overlap_approx(spark, sf0001, k).collect()}
+    assert max(map(len, hashes.values())) > k and got == pytest.approx(want)
+
+
 def test_identity_components_match_union_find(spark, sf001):
     _, rows = duckdb_rows(
         "SELECT DISTINCT client, user_id, partner1_id, partner2_id FROM impression WHERE user_id IS NOT NULL", sf001
