@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from adstar import schemas
+from adstar.config import state_session
 from adstar.plans.enrichment import read_enriched
 from adstar.streaming import jobs
 from adstar.streaming.sinks import latest_rows, read_update_log
@@ -60,3 +61,24 @@ def test_an_event_from_the_future_drops_no_other_row(spark, workdir):
     assert got == {
         (1, day + hour, 1, 0, 0), (1, day, 0, 0, 1), (2, day + 2 * hour, 1, 0, 0), (2, day, 0, 1, 0), (3, day + 23 * hour, 1, 0, 0)
     }
+
+
+def test_state_has_a_part_for_each_core_however_many_shuffle_partitions_are_set(spark, workdir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "31")
+    try:
+        session = state_session(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "31"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    columns = "event_time long, campaign_id long, client string, file_date string"
+    for day in ("2026-03-02", "2026-03-03"):
+        rows = _frame(spark, "impression", [(1, 1, "c", day), (2, 1, "c", day)], columns)
+        rows.coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        query = jobs.start_dedup(jobs.impression_stream(session, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
+        query.awaitTermination()
+        (state,) = query.lastProgress["stateOperators"]
+        assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    out = spark.read.parquet(f"{workdir}/out")
+    assert sorted((r["event_time"], str(r["file_date"])) for r in out.collect()) == [(1, "2026-03-02"), (2, "2026-03-02")]
