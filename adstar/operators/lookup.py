@@ -221,7 +221,12 @@ def star_join(
     key_exprs = {
         f"__f{i}_{_tag(spec)}": expr() for spec in specs for i, expr in enumerate(spec.fact_key)
     }
-    out = fact.select("*", *[e.alias(n) for n, e in key_exprs.items()])
+    # Every join builds its whole output row anew, so the fact's own columns pass through all of
+    # them as one value and are taken apart once, after the last.
+    kept = [c for c in fact.columns if not c.startswith("__")]
+    delivery = [c for c in kept if c in ("client", "file_date")]
+    line = F.struct(*[c for c in kept if c not in delivery])
+    out = fact.select(line.alias("__line"), *delivery, *[e.alias(n) for n, e in key_exprs.items()])
     for spec in specs:
         tag = _tag(spec)
         pairs = [(f"__f{i}_{tag}", f"__k{i}_{tag}") for i in range(len(spec.fact_key))]
@@ -235,4 +240,5 @@ def star_join(
         side = prepared[tag]
         side = F.broadcast(side) if use_broadcast[tag] else side
         out = out.join(side, cond, "left")
-    return out.select(*[c for c in out.columns if not c.startswith("__")])
+    own = [F.col(c) if c in delivery else F.col("__line").getField(c).alias(c) for c in kept]
+    return out.select(*own, *[name for spec in specs for name, _ in spec.labels])

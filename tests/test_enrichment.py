@@ -37,3 +37,16 @@ def test_days_in_folders_are_planned_without_dynamic_pruning(spark, sf0001, work
     finally:
         for name, value in tuned.items():
             spark.conf.set(name, value)
+
+
+def test_joins_pass_the_fact_columns_on_as_one_value(spark, sf0001):
+    feed = Tables(spark, sf0001)
+    lookups = {table: feed.lookup(table) for table in schemas.LOOKUP_TABLES}
+    widths, nodes = [], [E.enrich(feed.impression, lookups, broadcast=True)._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Join":
+            widths.append(node.output().size())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert len(widths) == len(schemas.LOOKUP_TABLES)
+    assert max(widths) < len(schemas.IMPRESSION_COLUMNS) / 2
